@@ -39,7 +39,7 @@ BODY_SCHEMA = (
     "lastUpdatedAt: string, status: string, shiftIn: variant, "
     "vehicleModel: variant, vehicle_type: variant, availableDrivers: variant, "
     f"location: {_POINT}, passengerLocation: {_POINT}, "
-    f"pickup: struct<location: array<{_POINT}>>, "
+    "pickup: variant, "
     "driver: struct<id: string>, passenger: struct<id: string>>, "
     "__malformed string"
 )
@@ -113,12 +113,11 @@ def normalize(messages: DataFrame, settings: JobSettings = DEFAULT_SETTINGS) ->
         tb.epoch_units_to_local_seconds(m["createdAt"], 1_000_000_000, offset),
         tb.epoch_units_to_local_seconds(m["created_at"], 1_000, offset),
     )
-    point = _by_family(
-        feed,
-        body["location"],
-        body["passengerLocation"],
-        F.get(body["pickup"]["location"], 0),
-    )
+    pickup = body["pickup"]
+    pickup_lat = F.try_variant_get(pickup, "$.location[0].lat", "string")
+    pickup_lng = F.try_variant_get(pickup, "$.location[0].lng", "string")
+    point_lat = _by_family(feed, body["location"]["lat"], body["passengerLocation"]["lat"], pickup_lat)
+    point_lng = _by_family(feed, body["location"]["lng"], body["passengerLocation"]["lng"], pickup_lng)
     model = J.scalar_text(F.when(feed == "trip", body["vehicle_type"]).otherwise(body["vehicleModel"]))
     df = df.select(
         "msg_id",
@@ -131,8 +130,8 @@ def normalize(messages: DataFrame, settings: JobSettings = DEFAULT_SETTINGS) ->
         m["id"].alias("event_id"),
         event_s.alias("event_s"),
         model.alias("vehicle_model"),
-        _finite_double(point["lat"]).alias("lat"),
-        _finite_double(point["lng"]).alias("lng"),
+        _finite_double(point_lat).alias("lat"),
+        _finite_double(point_lng).alias("lng"),
         F.when(feed == "driver", F.coalesce(body["status"] == "F", F.lit(False)) & J.truthy(body["shiftIn"]))
         .alias("is_free"),
         F.when(feed == "passenger", J.array_length(body["availableDrivers"])).alias("n_drivers"),

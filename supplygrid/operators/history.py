@@ -110,3 +110,74 @@ def latest_after_merge(revised: DataFrame, history: DataFrame) -> DataFrame:
     )
     stored = latest_rows(history).join(newest_revision.select(*KEY_COLUMNS), on=KEY_COLUMNS, how="left_anti")
     return newest_revision.unionByName(stored.select(*KEY_COLUMNS, *COUNT_COLUMNS, "DEMAND", "SUPPLY"))
+
+
+def compacted(history: DataFrame) -> DataFrame:
+    """Distinct stored rows (all ten columns, nulls equal) with their copy count."""
+    return history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def non_monotonic(history: DataFrame) -> DataFrame:
+    """Revisions whose cumulative counts go down from the revision before them.
+
+    Exact repeats are dropped and rows tied on INSERTION_TIME within a key are
+    merged by each column's maximum; then each revision is compared with the one
+    before it in the key.
+    """
+    merged = history.groupBy(*KEY_COLUMNS, "INSERTION_TIME").agg(
+        *[F.max(c).alias(c) for c in COUNT_COLUMNS]
+    )
+    order = Window.partitionBy(*KEY_COLUMNS).orderBy("INSERTION_TIME")
+    counts = [F.coalesce(F.col(c), F.lit(0)) for c in COUNT_COLUMNS]
+    prev = merged.select(
+        *KEY_COLUMNS,
+        "INSERTION_TIME",
+        F.lag("INSERTION_TIME").over(order).alias("prev_time"),
+        *[c.alias(f"__now_{name}") for c, name in zip(counts, COUNT_COLUMNS)],
+        *[F.lag(c).over(order).alias(f"__prev_{name}") for c, name in zip(counts, COUNT_COLUMNS)],
+    )
+    went_down = None
+    for name in COUNT_COLUMNS:
+        cond = F.col(f"__now_{name}") < F.col(f"__prev_{name}")
+        went_down = cond if went_down is None else went_down | cond
+    return prev.where(F.col("prev_time").isNotNull() & went_down).select(*KEY_COLUMNS, "INSERTION_TIME", "prev_time")
+
+
+def revisions_summary(revised: DataFrame, history: DataFrame) -> DataFrame:
+    """Per key: appended revisions, first and last window, and whether the stored
+    history already held the key."""
+    per_key = revised.groupBy(*KEY_COLUMNS).agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.min("arrival_window_start").alias("first_window"),
+        F.max("arrival_window_start").alias("last_window"),
+    )
+    stored = history.select(*KEY_COLUMNS).distinct().withColumn("__stored", F.lit(True))
+    joined = per_key.join(stored, on=KEY_COLUMNS, how="left")
+    return joined.select(
+        *KEY_COLUMNS, "revisions", "first_window", "last_window",
+        F.col("__stored").isNotNull().alias("had_prior"),
+    )
+
+
+def conversion_ratios(history: DataFrame) -> DataFrame:
+    """Per cell: trips per app open that saw a vehicle, over the current rows.
+    Cells whose denominator is zero get no row, so lookups fall back to default."""
+    latest = latest_rows(history)
+    per_cell = latest.groupBy("CELL_ID").agg(
+        F.sum(F.coalesce(F.col("TRIP_REQUEST_COUNT"), F.lit(0))).alias("__trips"),
+        F.sum(F.coalesce(F.col("APP_OPEN_COUNT_NONZERO_VEHICLES"), F.lit(0))).alias("__opens"),
+    )
+    return per_cell.where(F.col("__opens") > 0).select(
+        "CELL_ID", (F.col("__trips") / F.col("__opens")).alias("RATIO")
+    )
+
+
+def ratio_conflicts(ratios: DataFrame) -> DataFrame:
+    """Cells (null CELL_ID as its own group) with several rows or a null ratio."""
+    grouped = ratios.groupBy("CELL_ID").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("RATIO").isNull()).alias("n_null"),
+        F.min("RATIO").alias("min_ratio"),
+        F.max("RATIO").alias("max_ratio"),
+    )
+    return grouped.where((F.col("n_rows") >= 2) | (F.col("n_null") > 0))
