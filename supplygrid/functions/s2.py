@@ -5,14 +5,16 @@ Hilbert curve, then a single 1 bit that marks the level.  Spark has no unsigned
 64-bit type, so ids travel as signed ``bigint`` with the same bits (faces 4 and 5
 come out negative) and are rendered as unsigned decimal text only for output.
 
-The Hilbert walk needs the orientation produced by the level above, so each level
-is one projection step.  Keeping the steps as separate projections keeps the plan
-linear in the level and every step inside whole-stage code generation; nesting
-them in one expression would repeat each step twice per level.
+The Hilbert walk needs the orientation produced by the level above.  Four levels
+are resolved per projection step through a lookup table composed from the
+one-level S2 rule, so level 15 takes four steps.  Keeping the steps as separate
+projections keeps every step inside whole-stage code generation; nesting them in
+one expression would repeat each step twice per level.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +46,37 @@ def _step_table() -> list[int]:
 
 STEP_TABLE = _step_table()
 
+# Levels handled by one projection step of the walk.
+LEVELS_PER_STEP = 4
+
+
+def _multi_step_table(levels: int) -> list[int]:
+    """The one-level table composed ``levels`` times.
+
+    Entry ``orientation << 2L | i_bits << L | j_bits`` (L = levels) ->
+    ``positions << 2 | final orientation``, positions being 2L bits.
+    """
+    table = []
+    for orientation in range(4):
+        for i_bits in range(1 << levels):
+            for j_bits in range(1 << levels):
+                pos, o = 0, orientation
+                for b in range(levels - 1, -1, -1):
+                    e = STEP_TABLE[4 * o + 2 * ((i_bits >> b) & 1) + ((j_bits >> b) & 1)]
+                    pos, o = (pos << 2) | (e >> 2), e & 3
+                table.append((pos << 2) | o)
+    return table
+
+
+@functools.lru_cache(maxsize=None)
+def _table_text(levels: int) -> str:
+    return "array(" + ",".join(str(e) for e in _multi_step_table(levels)) + ")"
+
+
+def _table_literal(levels: int) -> Column:
+    """The composed table as one array literal (a single SQL expression)."""
+    return F.expr(_table_text(levels))
+
 
 def _signed64(value: int) -> int:
     value &= (1 << 64) - 1
@@ -59,47 +92,62 @@ def _st_to_ij(u: Column) -> Column:
 
 def with_cell_id(df: DataFrame, lat: str, lng: str, out: str, level: int = 15) -> DataFrame:
     """Add ``out``: the level-``level`` S2 cell (signed bigint bits) of degrees
-    ``lat``/``lng``; null where either coordinate is null."""
+    ``lat``/``lng``; null where either coordinate is null.
+
+    All steps go into one ``select`` whose columns refer to earlier columns of the
+    same select by name; Spark resolves those as a chain of projections.
+    """
     if not 0 <= level <= MAX_LEVEL:
         raise ValueError(f"S2 level must be 0..30, got {level}")
     p = f"__{out}_"
+
+    def c(name: str) -> Column:
+        return F.col(p + name)
+
     rad = math.pi / 180.0
-    df = df.withColumns({
-        p + "x": F.cos(F.col(lng) * rad) * F.cos(F.col(lat) * rad),
-        p + "y": F.sin(F.col(lng) * rad) * F.cos(F.col(lat) * rad),
-        p + "z": F.sin(F.col(lat) * rad),
-    })
-    x, y, z = F.col(p + "x"), F.col(p + "y"), F.col(p + "z")
+    steps = [
+        ("x", F.cos(F.col(lng) * rad) * F.cos(F.col(lat) * rad)),
+        ("y", F.sin(F.col(lng) * rad) * F.cos(F.col(lat) * rad)),
+        ("z", F.sin(F.col(lat) * rad)),
+    ]
+    x, y, z = c("x"), c("y"), c("z")
     ax, ay, az = F.abs(x), F.abs(y), F.abs(z)
-    axis = F.when((ax > ay) & (ax > az), 0).when((ax <= ay) & (ay > az), 1).otherwise(2)
-    df = df.withColumn(p + "axis", axis)
-    a = F.col(p + "axis")
+    steps.append(("axis", F.when((ax > ay) & (ax > az), 0).when((ax <= ay) & (ay > az), 1).otherwise(2)))
+    a = c("axis")
     negative = F.when(a == 0, x < 0).when(a == 1, y < 0).otherwise(z < 0)
-    df = df.withColumn(p + "face", a + F.when(negative, 3).otherwise(0))
-    face = F.col(p + "face")
-    u = (F.when(face == 0, y / x).when(face == 1, -x / y).when(face == 2, -x / z)
-         .when(face == 3, z / x).when(face == 4, z / y).otherwise(-y / z))
-    v = (F.when(face == 0, z / x).when(face == 1, z / y).when(face == 2, -y / z)
-         .when(face == 3, y / x).when(face == 4, -x / y).otherwise(-x / z))
-    df = df.withColumns({p + "i": _st_to_ij(u), p + "j": _st_to_ij(v)})
+    steps.append(("face", a + F.when(negative, 3).otherwise(0)))
+    face = c("face")
+    # u and v get their own step: the next one uses each of them three times.
+    steps.append(("u", F.when(face == 0, y / x).when(face == 1, -x / y).when(face == 2, -x / z)
+                  .when(face == 3, z / x).when(face == 4, z / y).otherwise(-y / z)))
+    steps.append(("v", F.when(face == 0, z / x).when(face == 1, z / y).when(face == 2, -y / z)
+                  .when(face == 3, y / x).when(face == 4, -x / y).otherwise(-x / z)))
+    steps.append(("i", _st_to_ij(c("u"))))
+    steps.append(("j", _st_to_ij(c("v"))))
     # Walk state: position so far (face first) shifted left by two, plus orientation.
-    df = df.withColumn(p + "st", face.cast("bigint") * 4 + F.pmod(face, F.lit(2)).cast("bigint"))
-    table = F.array(*[F.lit(e) for e in STEP_TABLE])
-    ii, jj = F.col(p + "i"), F.col(p + "j")
-    for k in range(MAX_LEVEL - 1, MAX_LEVEL - 1 - level, -1):
-        state = F.col(p + "st")
-        index = (state.bitwiseAND(3) * 4
-                 + F.shiftright(ii, k).bitwiseAND(1) * 2
-                 + F.shiftright(jj, k).bitwiseAND(1))
-        entry = F.element_at(table, (index + 1).cast("int")).cast("bigint")
-        df = df.withColumn(p + "st", F.shiftleft(F.shiftright(state, 2), 4) + entry)
-    position = F.shiftright(F.col(p + "st"), 2)
+    steps.append(("st0", face.cast("bigint") * 4 + F.pmod(face, F.lit(2)).cast("bigint")))
+    top, remaining, k = MAX_LEVEL - 1, level, 0
+    while remaining > 0:
+        n = min(LEVELS_PER_STEP, remaining)
+        low = top - n + 1
+        mask = (1 << n) - 1
+        state = c(f"st{k}")
+        index = (
+            F.shiftleft(state.bitwiseAND(3), 2 * n)
+            + F.shiftleft(F.shiftright(c("i"), low).bitwiseAND(mask), n)
+            + F.shiftright(c("j"), low).bitwiseAND(mask)
+        )
+        entry = F.element_at(_table_literal(n), (index + 1).cast("int")).cast("bigint")
+        steps.append((f"st{k + 1}", F.shiftleft(F.shiftright(state, 2), 2 * n + 2) + entry))
+        top, remaining, k = top - n, remaining - n, k + 1
+    position = F.shiftright(c(f"st{k}"), 2)
     cell = F.shiftleft(F.shiftleft(position, 1) + 1, 2 * (MAX_LEVEL - level))
     cell = F.when(F.col(lat).isNotNull() & F.col(lng).isNotNull(), cell)
+    keep = [col for col in df.columns if col != out]
+    staged = df.select(*keep, *[expr.alias(p + name) for name, expr in steps])
     # The result leaves through a generator: a filter on it cannot be pushed back
     # through the steps, which would inline every step into the filter.
-    keep = [c for c in df.columns if not c.startswith(p) and c != out]
-    return df.select(*keep, F.inline(F.array(F.struct(cell.alias(out)))))
+    return staged.select(*keep, F.inline(F.array(F.struct(cell.alias(out)))))
 
 
 def cell_text(cell: Column) -> Column:

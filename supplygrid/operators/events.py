@@ -63,6 +63,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     parsed = F.from_json(F.col("value"), BODY_SCHEMA, _PARSE_OPTIONS)
     df = messages.select("*", F.inline(F.array(F.struct(parsed.alias("m")))))
+    return df.withColumn("json_state", json_state())
+
+
+def json_state() -> Column:
+    """``object``, ``not_object`` or ``invalid_json`` for a parsed message."""
     space = F.lit(_JSON_SPACE)
     first = F.substring(F.ltrim(F.col("value"), space), 1, 1)
     last = F.substring(F.rtrim(F.col("value"), space), -1, 1)
@@ -75,7 +80,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .when(last != "}", F.lit("invalid_json"))
         .otherwise(F.lit("object"))
     )
-    return df.withColumn("json_state", F.coalesce(state, F.lit("invalid_json")))
+    return F.coalesce(state, F.lit("invalid_json"))
 
 
 def _finite_double(text: Column) -> Column:
@@ -98,14 +103,33 @@ def expected_type(feed: Column, settings: JobSettings = DEFAULT_SETTINGS) -> Col
 def normalize(messages: DataFrame, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every message with its typed event fields (see module docstring).
 
-    Keeps ``msg_id``, ``feed``, ``arrival_ts`` and the raw ``value``.  Unused
-    columns are pruned by the optimizer, including the S2 steps and the parse
-    fields nobody reads.
+    Keeps ``msg_id``, ``feed``, ``arrival_ts``, the raw ``value`` and the parsed
+    ``m``.  The family's raw leaves are picked in one projection and typed in the
+    next, so each typing rule refers to a leaf by name.  Unused columns are pruned
+    by the optimizer, including the S2 steps and the parse fields nobody reads.
     """
-    df = parse_messages(messages)
+    parsed = F.from_json(F.col("value"), BODY_SCHEMA, _PARSE_OPTIONS)
+    df = messages.select("*", F.inline(F.array(F.struct(parsed.alias("m")))))
     feed = F.col("feed")
     m = F.col("m")
     body = m["body"]
+    pickup = body["pickup"]
+    leaves = df.select(
+        "msg_id", "feed", "arrival_ts", "value", "m",
+        json_state().alias("json_state"),
+        m["id"].alias("event_id"),
+        _by_family(
+            feed, body["location"]["lat"], body["passengerLocation"]["lat"],
+            F.try_variant_get(pickup, "$.location[0].lat", "string"),
+        ).alias("__lat"),
+        _by_family(
+            feed, body["location"]["lng"], body["passengerLocation"]["lng"],
+            F.try_variant_get(pickup, "$.location[0].lng", "string"),
+        ).alias("__lng"),
+        F.when(feed == "trip", body["vehicle_type"]).otherwise(body["vehicleModel"]).alias("__model"),
+        F.when(feed == "driver", body["driver"]["id"]).alias("driver_id"),
+        F.when(feed == "passenger", body["passenger"]["id"]).alias("passenger_id"),
+    )
     offset = settings.utc_offset_seconds
     event_s = _by_family(
         feed,
@@ -113,34 +137,20 @@ def normalize(messages: DataFrame, settings: JobSettings = DEFAULT_SETTINGS) ->
         tb.epoch_units_to_local_seconds(m["createdAt"], 1_000_000_000, offset),
         tb.epoch_units_to_local_seconds(m["created_at"], 1_000, offset),
     )
-    pickup = body["pickup"]
-    pickup_lat = F.try_variant_get(pickup, "$.location[0].lat", "string")
-    pickup_lng = F.try_variant_get(pickup, "$.location[0].lng", "string")
-    point_lat = _by_family(feed, body["location"]["lat"], body["passengerLocation"]["lat"], pickup_lat)
-    point_lng = _by_family(feed, body["location"]["lng"], body["passengerLocation"]["lng"], pickup_lng)
-    model = J.scalar_text(F.when(feed == "trip", body["vehicle_type"]).otherwise(body["vehicleModel"]))
-    df = df.select(
-        "msg_id",
-        "feed",
-        "arrival_ts",
-        "value",
-        "json_state",
+    typed = leaves.select(
+        "msg_id", "feed", "arrival_ts", "value", "m", "json_state", "event_id", "driver_id", "passenger_id",
         F.coalesce((F.col("json_state") == "object") & (m["type"] == expected_type(feed, settings)),
                    F.lit(False)).alias("accepted"),
-        m["id"].alias("event_id"),
         event_s.alias("event_s"),
-        model.alias("vehicle_model"),
-        _finite_double(point_lat).alias("lat"),
-        _finite_double(point_lng).alias("lng"),
+        J.scalar_text(F.col("__model")).alias("vehicle_model"),
+        _finite_double(F.col("__lat")).alias("lat"),
+        _finite_double(F.col("__lng")).alias("lng"),
         F.when(feed == "driver", F.coalesce(body["status"] == "F", F.lit(False)) & J.truthy(body["shiftIn"]))
         .alias("is_free"),
         F.when(feed == "passenger", J.array_length(body["availableDrivers"])).alias("n_drivers"),
-        F.when(feed == "driver", body["driver"]["id"]).alias("driver_id"),
-        F.when(feed == "passenger", body["passenger"]["id"]).alias("passenger_id"),
-        "m",
+        tb.bucket_down(F.col("event_s"), settings.window_seconds).alias("bucket_s"),
     )
-    df = df.withColumn("bucket_s", tb.bucket_down(F.col("event_s"), settings.window_seconds))
-    return s2.with_cell_id(df, "lat", "lng", "cell", settings.cell_level)
+    return s2.with_cell_id(typed, "lat", "lng", "cell", settings.cell_level)
 
 
 def accepted_events(messages: DataFrame, settings: JobSettings = DEFAULT_SETTINGS) -> DataFrame:
