@@ -248,3 +248,43 @@ def revisions(messages, ratio_rows, history_rows, window=300):
             r = ratios.get(key[1], 1.0)
             out[(w, *key)] = (free, zero, nonzero, trips, trips + r * zero, free)
     return out
+
+
+def json_state(value):
+    try:
+        o = json.loads(value)
+    except (ValueError, TypeError):
+        return "invalid_json"
+    return "object" if isinstance(o, dict) else "not_object"
+
+
+def quarantine_reason(msg_id, feed, arrival_ts, value, window=300):
+    state = json_state(value)
+    if state != "object":
+        return state
+    e = normalize(msg_id, feed, arrival_ts, value, window)
+    if e is None:
+        return "wrong_type"
+    if e["event_time"] is None:
+        return "bad_time"
+    if e["vehicle_model"] is None:
+        return "no_model"
+    return None
+
+
+def local_arrival(ts: datetime) -> datetime:
+    if ts.tzinfo is not None:
+        ts = ts.astimezone(timezone.utc).replace(tzinfo=None)
+    return ts + OFFSET
+
+
+def bucket_up(t: datetime, window=300) -> datetime:
+    midnight = t.replace(hour=0, minute=0, second=0, microsecond=0)
+    s = int((t - midnight).total_seconds())
+    return midnight + timedelta(seconds=s if s % window == 0 else (s // window + 1) * window)
+
+
+def bucket_nearest(t: datetime, window=300) -> datetime:
+    midnight = t.replace(hour=0, minute=0, second=0, microsecond=0)
+    s = int((t - midnight).total_seconds())
+    return midnight + timedelta(seconds=((s + window // 2) // window) * window)
