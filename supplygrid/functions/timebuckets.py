@@ -125,7 +125,8 @@ def path_label_to_local_seconds(label: Column) -> Column:
 
 
 def arrival_window_start(arrival_ts: Column, window_seconds: int) -> Column:
-    """Arrival window of a publish time: floored to the window since the epoch (UTC)."""
+    """Arrival window of a publish time: floored to the window since the epoch
+    (UTC), whatever the session time zone."""
     micros = F.unix_micros(arrival_ts)
     size = window_seconds * 1_000_000
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(size)))
