@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..settings import COUNT_COLUMNS, DEFAULT_SETTINGS, HISTORY_COLUMNS, KEY_COLUMNS, JobSettings
+from ..sources.storage import checkpoint_root
 from . import metrics
 
 REVISION_COLUMNS = ["arrival_window_start"] + KEY_COLUMNS + COUNT_COLUMNS + ["DEMAND", "SUPPLY", "INSERTION_TIME"]
@@ -74,6 +75,12 @@ def revisions(
     the window's end in epoch microseconds, raised where needed so that within a key
     it grows with the window and exceeds every stored write time of the key.
     """
+    if history is not None:
+        # The deltas feed both the merge and the look-up of the keys' stored rows;
+        # checkpointing them (small next to the raw feed) keeps the feed from being
+        # parsed twice and cuts the lineage.
+        checkpoint_root(deltas.sparkSession)
+        deltas = deltas.checkpoint(eager=True)
     order = Window.partitionBy(*KEY_COLUMNS).orderBy("arrival_window_start")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = deltas.select(
@@ -100,16 +107,24 @@ def revisions(
 
 def latest_after_merge(revised: DataFrame, history: DataFrame) -> DataFrame:
     """Current row per key once new revisions are merged into the stored history:
-    the newest revision where a key has one, else its stored current row."""
-    newest_revision = (
-        revised.withColumn(
-            "__last", F.max("arrival_window_start").over(Window.partitionBy(*KEY_COLUMNS))
-        )
-        .where(F.col("arrival_window_start") == F.col("__last"))
-        .select(*KEY_COLUMNS, *COUNT_COLUMNS, "DEMAND", "SUPPLY")
+    the newest revision where a key has one, else its stored current row.
+
+    Both candidate sets go into one aggregate that keeps, per key, the values of
+    the candidate with the greatest (is revision, arrival window) rank.
+    """
+    values = KEY_COLUMNS + COUNT_COLUMNS + ["DEMAND", "SUPPLY"]
+    new = revised.select(
+        *values, F.struct(F.lit(1).alias("revised"), F.col("arrival_window_start").alias("window")).alias("__rank")
+    )
+    stored = latest_rows(history).select(
+        *values, F.struct(F.lit(0).alias("revised"), F.lit(None).cast("timestamp").alias("window")).alias("__rank")
+    )
+    candidates = new.unionByName(stored)
+    keep = [c for c in values if c not in KEY_COLUMNS]
+    best = candidates.groupBy(*KEY_COLUMNS).agg(
+        F.max_by(F.struct(*keep), F.col("__rank")).alias("__best")
     )
-    stored = latest_rows(history).join(newest_revision.select(*KEY_COLUMNS), on=KEY_COLUMNS, how="left_anti")
-    return newest_revision.unionByName(stored.select(*KEY_COLUMNS, *COUNT_COLUMNS, "DEMAND", "SUPPLY"))
+    return best.select(*KEY_COLUMNS, *[F.col("__best")[c].alias(c) for c in keep])
 
 
 def compacted(history: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs over the stored tables.
+"""Expected-result SQL (DuckDB dialect) for the jobs over the stored tables.
 
 Each statement states in plain SQL what a job computes, over views named after
 the tables (``metrics_history``, ``cell_ratios``, ``ride_messages``); the tests

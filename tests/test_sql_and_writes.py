@@ -1,4 +1,4 @@
-"""Jobs over the stored tables against their reference SQL (run in DuckDB), and
+"""Jobs over the stored tables against their expected-result SQL (run in DuckDB), and
 the write paths: archive round trip, JSON files, idempotent history appends and
 atomic publishing."""
 
@@ -56,7 +56,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, job, sql):
+def test_matches_expected_sql(spark, folder, name, job, sql):
     df = job(spark, folder)
     con = _duck(folder)
     want = con.execute(sql)
