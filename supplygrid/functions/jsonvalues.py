@@ -11,10 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def variant_json(v: Column) -> Column:
-    """JSON text of a variant leaf; SQL null when the key was missing."""
-    return F.to_json(v)
-
 
 def json_kind(v: Column) -> Column:
     """missing, null, number, string, boolean, array or object."""

@@ -75,10 +75,6 @@ def to_ntz(local_seconds: Column) -> Column:
     return F.timestamp_add("SECOND", local_seconds, F.expr(_EPOCH_NTZ))
 
 
-def ntz_to_local_seconds(ts: Column) -> Column:
-    """Inverse of :func:`to_ntz`, whole seconds."""
-    return F.timestampdiff("SECOND", F.expr(_EPOCH_NTZ), ts)
-
 
 def local_date(local_seconds: Column) -> Column:
     """Local calendar date of a time in local seconds."""
@@ -118,11 +114,6 @@ def table_label_to_local_seconds(label: Column) -> Column:
     return F.unix_seconds(parsed)
 
 
-def path_label_to_local_seconds(label: Column) -> Column:
-    """Parse a ``yyyy/MM/dd/HH-mm-ss`` label back to local seconds."""
-    parsed = F.try_to_timestamp(F.concat(label, F.lit(" +0000")), F.lit("yyyy/MM/dd/HH-mm-ss Z"))
-    return F.unix_seconds(parsed)
-
 
 def arrival_window_start(arrival_ts: Column, window_seconds: int) -> Column:
     """Arrival window of a publish time: floored to the window since the epoch
@@ -130,8 +121,3 @@ def arrival_window_start(arrival_ts: Column, window_seconds: int) -> Column:
     micros = F.unix_micros(arrival_ts)
     size = window_seconds * 1_000_000
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(size)))
-
-
-def local_wall_seconds_of_instant(ts: Column, offset_seconds: int) -> Column:
-    """An instant read on the service's wall clock, in local seconds with fractions."""
-    return F.unix_micros(ts) / F.lit(1_000_000.0) + F.lit(offset_seconds)
