@@ -144,3 +144,18 @@ def coarsen_cells(counted: DataFrame, min_events: int = 50, start_level: int = 1
     return areas.select(
         s2.cell_text(F.col("area")).alias("area_id"), F.col("level").cast("int"), "n_events"
     )
+
+
+def hour_of_day_profile(snapshot_rows: DataFrame) -> DataFrame:
+    """Per cell and local hour of day: days with snapshot rows in that hour, total
+    supply and demand, and their means per such day, for planning driver shifts."""
+    hour = (F.pmod(F.col("bucket_s"), F.lit(86400)) / 3600).cast("int")
+    grouped = snapshot_rows.groupBy("CELL_ID", hour.alias("hour_of_day")).agg(
+        F.count_distinct(tb.local_date(F.col("bucket_s"))).alias("days"),
+        F.sum("SUPPLY").alias("SUPPLY"),
+        F.sum("DEMAND").alias("DEMAND"),
+    )
+    return grouped.withColumns({
+        "mean_supply": F.col("SUPPLY") / F.col("days"),
+        "mean_demand": F.col("DEMAND") / F.col("days"),
+    })

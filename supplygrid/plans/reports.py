@@ -77,6 +77,11 @@ def model_mix_by_cell(spark, data_dir, settings: JobSettings = DEFAULT_SETTINGS)
     return rollups.model_mix(_counted(spark, data_dir, settings))
 
 
+def supply_demand_by_hour_of_day(spark, data_dir, settings: JobSettings = DEFAULT_SETTINGS):
+    """Typical supply and demand per cell and local hour of day."""
+    return rollups.hour_of_day_profile(_snapshot_rows(spark, data_dir, settings))
+
+
 def adaptive_cell_coarsening(spark, data_dir, settings: JobSettings = DEFAULT_SETTINGS):
     """Sparse cells merged into parents until each area has at least 50 events."""
     return rollups.coarsen_cells(_counted(spark, data_dir, settings), 50, settings.cell_level, 10)

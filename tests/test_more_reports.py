@@ -178,6 +178,22 @@ def test_history_scan_and_latest_after_replay(spark, folder):
         assert r.revisions == sum(1 for x in revised if (x.TIMESTAMP, x.CELL_ID, x.VEHICLE_MODEL) == k)
 
 
+def test_hour_of_day_profile(spark, folder):
+    snap = core.supply_demand_snapshot(spark, folder).collect()
+    want = defaultdict(lambda: [set(), 0, 0.0])
+    for r in snap:
+        key = (r.CELL_ID, int(r.TIMESTAMP[11:13]))
+        want[key][0].add(r.TIMESTAMP[:10])
+        want[key][1] += r.SUPPLY
+        want[key][2] += r.DEMAND
+    got = {(r.CELL_ID, r.hour_of_day): r for r in reports.supply_demand_by_hour_of_day(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, (days, supply, demand) in want.items():
+        r = got[k]
+        assert r.days == len(days) and r.SUPPLY == supply and _close(r.DEMAND, demand)
+        assert _close(r.mean_supply, supply / len(days)) and _close(r.mean_demand, demand / len(days))
+
+
 @pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata", "Asia/Kathmandu"])
 def test_session_time_zone_does_not_matter(spark, small_dir, zone):
     def run():
