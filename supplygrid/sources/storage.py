@@ -127,19 +127,28 @@ class HistoryTable:
                     out[int(name.split("=", 1)[1])] = handle.read().strip()
         return out
 
-    def appended(self, before_batch: int | None = None) -> DataFrame | None:
-        """Appended revisions, only of batches before ``before_batch`` if given."""
+    def appended(self, before_batch: int | None = None, bucket_dates: list | None = None) -> DataFrame | None:
+        """Appended revisions, only of batches before ``before_batch`` and of the
+        given bucket dates if given (pushed down to Parquet statistics)."""
         paths = [p for b, p in sorted(self.committed().items()) if before_batch is None or b < before_batch]
         if not paths:
             return None
-        return self.spark.read.schema(APPENDED_SCHEMA).parquet(*paths)
-
-    def rows(self, before_batch: int | None = None) -> DataFrame | None:
-        """The ten stored columns of stored and appended rows."""
+        rows = self.spark.read.schema(APPENDED_SCHEMA).parquet(*paths)
+        if bucket_dates is not None:
+            rows = rows.where(F.col("bucket_date").isin(list(bucket_dates)))
+        return rows
+
+    def rows(self, before_batch: int | None = None, bucket_dates: list | None = None) -> DataFrame | None:
+        """The ten stored columns of stored and appended rows, optionally only of
+        keys whose bucket falls on one of ``bucket_dates``."""
         parts = []
         if self.stored is not None:
-            parts.append(self.stored.select(*HISTORY_SCHEMA.fieldNames()))
-        appended = self.appended(before_batch)
+            stored = self.stored
+            if bucket_dates is not None:
+                day = tb.local_date(tb.table_label_to_local_seconds(F.col("TIMESTAMP")))
+                stored = stored.where(day.isin(list(bucket_dates)))
+            parts.append(stored.select(*HISTORY_SCHEMA.fieldNames()))
+        appended = self.appended(before_batch, bucket_dates)
         if appended is not None:
             parts.append(appended.select(*HISTORY_SCHEMA.fieldNames()))
         if not parts:
