@@ -28,18 +28,20 @@ def latest_rows(history: DataFrame) -> DataFrame:
     """The current row of each key: greatest INSERTION_TIME; when several rows
     share it, each other column takes its maximum over them (nulls ignored).
 
-    One shuffle on the key: the window and the tie-merging aggregate share it.
+    One aggregate: per column, the maximum of (INSERTION_TIME, value) pairs
+    picks the newest time first and, among rows of that time, the largest
+    non-null value (nulls order first).  It combines map-side, so even a key with
+    a large share of the history never lands whole in one task.
     """
-    by_key = Window.partitionBy(*KEY_COLUMNS)
-    newest = (
-        history.withColumn("__newest", F.max("INSERTION_TIME").over(by_key))
-        .where(F.col("INSERTION_TIME") == F.col("__newest"))
-    )
-    merged = newest.groupBy(*KEY_COLUMNS).agg(
+    picked = history.groupBy(*KEY_COLUMNS).agg(
         F.max("INSERTION_TIME").alias("INSERTION_TIME"),
-        *[F.max(c).alias(c) for c in _VALUE_COLUMNS],
+        *[F.max(F.struct(F.col("INSERTION_TIME").alias("t"), F.col(c).alias("v"))).alias(f"__{c}")
+          for c in _VALUE_COLUMNS],
     )
-    return merged.select(*HISTORY_COLUMNS)
+    return picked.select(
+        "INSERTION_TIME", *KEY_COLUMNS,
+        *[F.col(f"__{c}")["v"].alias(c) for c in _VALUE_COLUMNS],
+    ).select(*HISTORY_COLUMNS)
 
 
 def scan_for_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
