@@ -47,7 +47,8 @@ BODY_SCHEMA = (
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "__malformed"}
 
 # White space that JSON allows around a value.
-_JSON_SPACE = " \t\r\n"
+_JSON_SPACE_CHARS = [" ", "\t", "\r", "\n"]
+_JSON_SPACE = "".join(_JSON_SPACE_CHARS)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -66,18 +67,29 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return df.withColumn("json_state", json_state())
 
 
-def json_state() -> Column:
-    """``object``, ``not_object`` or ``invalid_json`` for a parsed message."""
+def _edge_char(value: Column, last: bool) -> Column:
+    """First or last character of a text that is not JSON white space; the text
+    is trimmed (copied) only when it starts or ends with white space."""
+    edge = F.substring(value, -1, 1) if last else F.substring(value, 1, 1)
     space = F.lit(_JSON_SPACE)
-    first = F.substring(F.ltrim(F.col("value"), space), 1, 1)
-    last = F.substring(F.rtrim(F.col("value"), space), -1, 1)
-    readable = F.col("m").isNotNull() & (
-        F.col("m")["__malformed"].isNull() | F.try_parse_json(F.col("value")).isNotNull()
-    )
+    trimmed = F.rtrim(value, space) if last else F.ltrim(value, space)
+    return F.when(edge.isin(*_JSON_SPACE_CHARS), F.substring(trimmed, -1 if last else 1, 1)).otherwise(edge)
+
+
+def json_state() -> Column:
+    """``object``, ``not_object`` or ``invalid_json`` for a parsed message.
+
+    A record the parser read in full is a top-level object, so only its end is
+    checked (nothing may follow the object).  A flagged record is valid JSON only
+    if the strict parser accepts it, and an object only if it starts with a brace.
+    """
+    m = F.col("m")
+    flagged = m["__malformed"].isNotNull()
     state = (
-        F.when(~readable, F.lit("invalid_json"))
-        .when(first != "{", F.lit("not_object"))
-        .when(last != "}", F.lit("invalid_json"))
+        F.when(m.isNull(), F.lit("invalid_json"))
+        .when(flagged & F.try_parse_json(F.col("value")).isNull(), F.lit("invalid_json"))
+        .when(flagged & (_edge_char(F.col("value"), last=False) != "{"), F.lit("not_object"))
+        .when(_edge_char(F.col("value"), last=True) != "}", F.lit("invalid_json"))
         .otherwise(F.lit("object"))
     )
     return F.coalesce(state, F.lit("invalid_json"))
