@@ -1,0 +1 @@
+"""DataFrame transformations that make up the jobs."""
