@@ -9,6 +9,7 @@ folder see the same columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MESSAGE_SCHEMA = T.StructType([
@@ -73,3 +74,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         "metrics_history": read_history,
     }
     return readers[name](spark, table_path(data_dir, name))
+
+
+def read_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str, feed: str,
+                    starting_offsets: str = "latest") -> DataFrame:
+    """One subscription read from Kafka as a stream of feed rows.
+
+    The broker's offset within its partition numbers the message, the record
+    timestamp is the publish time and the record value is the body.  Needs Spark's
+    Kafka connector on the classpath.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    msg_id = F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")
+    return raw.select(
+        msg_id.alias("msg_id"),
+        F.lit(feed).alias("feed"),
+        F.col("timestamp").alias("arrival_ts"),
+        F.col("value").cast("string").alias("value"),
+    )
