@@ -166,3 +166,14 @@ def test_one_parse_and_broadcast_ratio(spark, small_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     ratios = core.ratio_lookup(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<CELL_ID:string,RATIO:double>" in ratios
+
+
+def test_snapshot_plan_is_lean(spark, small_dir):
+    df = core.supply_demand_snapshot(spark, small_dir)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # The scan reads only the columns the counts need.
+    assert "ReadSchema: struct<feed:string,value:string>" in plan
+    # One shuffle for the four counts and one for the (broadcast) ratio lookup.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("from_json") == 1
