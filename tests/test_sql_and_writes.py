@@ -177,3 +177,13 @@ def test_snapshot_plan_is_lean(spark, small_dir):
     # One shuffle for the four counts and one for the (broadcast) ratio lookup.
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.count("from_json") == 1
+
+
+def test_revisions_parse_the_feed_once(spark, small_dir):
+    # The deltas are checkpointed before the merge, so the merge plan reads them
+    # back instead of parsing the feed again for the history look-up.
+    df = core.metrics_history_revisions(spark, small_dir)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "from_json" not in plan
+    assert "BroadcastHashJoin" in plan
