@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import run_folder
-from . import host_rules, language_kernel, passage_attention, source_mixing, warc
+from . import host_rules, language_kernel, line_dedup, passage_attention, phrase_index, source_mixing, warc
 from .tables import documents, held_out
 
 
@@ -46,3 +46,16 @@ def document_quality(spark: SparkSession, data_dir: str, least_score: float = 0.
     model = passage_attention.fit(docs, labels.select("doc_id", F.col("quality").alias("label")))
     return passage_attention.score(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least_score).cast("int").alias("predicted"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that lie in ten-word phrases of benchmark items."""
+    found = phrase_index.contamination(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier line of the corpus."""
+    return line_dedup.dedup(documents(spark, data_dir))
