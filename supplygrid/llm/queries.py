@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import run_folder
-from . import host_rules, language_kernel, line_dedup, passage_attention, phrase_index, source_mixing, warc
+from . import host_rules, language_kernel, line_dedup, passage_attention, phrase_index, shingle_join, source_mixing, warc
 from .tables import documents, held_out
 
 
@@ -59,3 +59,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that repeat an earlier line of the corpus."""
     return line_dedup.dedup(documents(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of each document's shingle set and the group of near copies it belongs to."""
+    return shingle_join.near_duplicates(documents(spark, data_dir))
