@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import run_folder
-from . import host_rules, language_kernel, line_dedup, passage_attention, phrase_index, shingle_join, source_mixing, warc
+from . import (
+    cross_entropy,
+    host_rules,
+    language_kernel,
+    line_dedup,
+    passage_attention,
+    passage_chains,
+    phrase_index,
+    shingle_join,
+    source_mixing,
+    warc,
+)
 from .tables import documents, held_out
 
 
@@ -64,3 +75,14 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of each document's shingle set and the group of near copies it belongs to."""
     return shingle_join.near_duplicates(documents(spark, data_dir))
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document reads like the good documents than like the rest."""
+    good = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1")
+    return cross_entropy.score(documents(spark, data_dir), good)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that also occur in an earlier document."""
+    return passage_chains.repeated_passages(documents(spark, data_dir))
