@@ -15,18 +15,23 @@ bound, even one that goes itself; null texts stay null, empty ones empty; repeat
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import SPACE, bound, small_or_shuffled, stored
+from .tables import bound, small_or_shuffled, stored
 
 MIN_WORDS = 5
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` (position), ``words`` (joined by one space) and ``n``."""
-    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    rows = rows.select("doc_id", "line", F.btrim(F.regexp_replace("raw", f"[{SPACE}]+", " ")).alias("words"))
+    # Most texts have single spaces only; the others take the slower pattern.
+    uneven = reduce(lambda a, b: a | b, (F.contains("text", F.lit(x)) for x in ("  ", "\t", "\r", "\x0b", "\x0c")))
+    text = F.when(uneven, F.regexp_replace("text", r"[\x20\x09\x0B-\x0D]+", " ")).otherwise(F.col("text"))
+    rows = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("line", "raw")).select(
+        "doc_id", "line", F.btrim("raw").alias("words"))
     spaces = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit("")))
     return rows.withColumn("n", spaces + 1)
 
@@ -42,15 +47,15 @@ def _halves(words: Column, n: Column) -> Column:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """Every line without one of its words, and whole: ``key``, ``line_id``, ``at``, ``whole``.
+    """Every line (``no``, ``words``) without one of its words, and whole: ``no``, ``key``, ``whole``.
 
     Hashes of words and places are folded from the left and the right, so each variant
     costs one step whatever the line's length."""
-    word = lines.select("line_id", "at", F.posexplode(F.split("words", " ")).alias("i", "word")).select(
-        "line_id", "at", "i", F.xxhash64("word", "i").alias("a"), F.xxhash64("word", F.col("i") - 1).alias("b"))
-    along = Window.partitionBy("line_id").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy("line_id")
-    folded = word.select("line_id", "at", "i", F.expr("bit_xor(a)").over(along).bitwiseXOR(F.col("a")).alias("left"),
+    word = lines.select("no", F.posexplode(F.split("words", " ")).alias("i", "word")).select(
+        "no", "i", F.xxhash64("word", "i").alias("a"), F.xxhash64("word", F.col("i") - 1).alias("b"))
+    along = Window.partitionBy("no").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    total = Window.partitionBy("no")
+    folded = word.select("no", "i", F.expr("bit_xor(a)").over(along).bitwiseXOR(F.col("a")).alias("left"),
                          F.expr("bit_xor(b)").over(along).bitwiseXOR(F.expr("bit_xor(b)").over(total)).alias("right"),
                          F.expr("bit_xor(a)").over(total).alias("all"))
     cut = F.col("left").bitwiseXOR(F.col("right"))
@@ -58,7 +63,7 @@ def _variants(lines: DataFrame) -> DataFrame:
         F.struct(F.xxhash64(cut, "i").alias("key"), F.lit(False).alias("whole")),
         F.struct(cut.alias("key"), F.lit(False).alias("whole")),
         F.when(F.col("i") == 0, F.struct(F.col("all").alias("key"), F.lit(True).alias("whole"))))
-    return folded.select("line_id", "at", F.explode(F.array_compact(keys)).alias("k")).select("line_id", "at", "k.key", "k.whole")
+    return folded.select("no", F.explode(F.array_compact(keys)).alias("k")).select("no", "k.key", "k.whole")
 
 
 def _within_one_edit(a: Column, b: Column) -> Column:
@@ -71,41 +76,46 @@ def _within_one_edit(a: Column, b: Column) -> Column:
     return same(a, b) + same(F.reverse(a), F.reverse(b)) >= F.greatest(F.size(a), F.size(b)) - 1
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and ``line`` of every line to remove."""
-    lines = _lines(docs.select("doc_id", "text")).where(F.col("n") >= min_words)
-    at = F.struct("doc_id", "line")
-    # Two 64-bit hashes, so that no two of very many lines are taken for one.
-    line_id = F.struct(F.xxhash64("words").alias("x"), F.xxhash64("words", F.lit(7)).alias("y"))
-    hashed = stored(lines.select(line_id.alias("line_id"), "doc_id", "line", _halves(F.col("words"), F.col("n")).alias("halves")),
-                    "line-hashes")
-    distinct = stored(hashed.groupBy("line_id").agg(
-        F.min(at).alias("at"), F.count(F.lit(1)).alias("copies"), F.any_value("halves").alias("halves")), "distinct-lines")
-    halves = distinct.select("line_id", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1").select("half")
-    close = stored(halves.join(shared, "half").select("line_id").distinct().join(
-        distinct.select("line_id", "at"), "line_id").select("line_id", "at", "at.doc_id", "at.line"), "close-lines")
-    texts = stored(lines.select("doc_id", "line", "words").join(small_or_shuffled(close), ["doc_id", "line"])
-                   .select("line_id", "at", "words"), "close-line-texts")
+def _edited(texts: DataFrame) -> DataFrame:
+    """``no`` of the lines that are one edit from a line with a smaller ``no``."""
     variants = stored(_variants(texts), "line-variants")
     # The earliest whole line and the earliest line with a deletion stand for each key.
-    member = F.struct("at", "line_id")
     firsts = variants.groupBy("key").agg(
-        F.count_distinct("line_id").alias("n"), F.min(F.when(F.col("whole"), member)).alias("w"),
-        F.min(F.when(~F.col("whole"), member)).alias("d")).where("n > 1").drop("n")
-    pairs = variants.join(firsts, "key").select(
-        "line_id", "at", F.explode(F.array_compact(F.array("w", F.when(F.col("whole") | F.col("w").isNull(), F.col("d"))))).alias("o")
-    ).where("o.at < at").select("line_id", F.col("o.line_id").alias("earlier")).distinct()
-    split = texts.select("line_id", F.split("words", " ").alias("words"))
-    edited = (
-        pairs.join(split, "line_id")
-        .join(split.select(F.col("line_id").alias("earlier"), F.col("words").alias("old")), "earlier")
-        .where(_within_one_edit(F.col("words"), F.col("old"))).select("line_id").distinct().withColumn("edited", F.lit(True))
-    )
-    gone = stored(distinct.select("line_id", "at", "copies").join(edited, "line_id", "left")
-                  .where("copies > 1 or edited").select("line_id", "at", F.coalesce("edited", F.lit(False)).alias("edited")), "repeated-lines")
-    return hashed.select("line_id", "doc_id", "line").join(small_or_shuffled(gone), "line_id").where(
-        F.col("edited") | (at > F.col("at"))).select("doc_id", "line").distinct()
+        F.min("no").alias("low"), F.max("no").alias("high"), F.min(F.when(F.col("whole"), F.col("no"))).alias("w"),
+        F.min(F.when(~F.col("whole"), F.col("no"))).alias("d")).where("low < high").select("key", "w", "d")
+    met = F.array("w", F.when(F.col("whole") | F.col("w").isNull(), F.col("d")))
+    pairs = variants.join(firsts, "key").select("no", F.explode(met).alias("earlier")).where("earlier < no").distinct()
+    split = texts.select("no", F.split("words", " ").alias("words"))
+    old = split.select(F.col("no").alias("earlier"), F.col("words").alias("old"))
+    return pairs.join(split, "no").join(old, "earlier").where(_within_one_edit(F.col("words"), F.col("old"))).select("no").distinct()
+
+
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id`` and ``line`` of every line to remove."""
+    lines = _lines(docs.select("doc_id", "text")).where(F.col("n") >= min_words)
+    # Two 64-bit hashes name a line, so that no two of very many lines are taken for one.
+    name = ["x", "y"]
+    hashed = stored(lines.select(
+        F.xxhash64("words").alias("x"), F.xxhash64("words", F.lit(7)).alias("y"), "doc_id", "line",
+        _halves(F.col("words"), F.col("n")).alias("halves")), "line-hashes")
+    halves = hashed.select("x", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("x").alias("low"), F.max("x").alias("high")).where("low <> high").select("half")
+    close = halves.join(shared, "half").select("x").distinct().withColumn("close", F.lit(True))
+    copied = hashed.groupBy(*name).count()
+    marked = stored(copied.join(close, "x", "left").where("count > 1 or close").select(
+        *name, F.coalesce("close", F.lit(False)).alias("close")), "candidate-lines")
+    places = hashed.select(*name, "doc_id", "line").join(small_or_shuffled(marked), name)
+    firsts = places.groupBy(*name, "close").agg(F.min(F.struct("doc_id", "line")).alias("at"))
+    # Numbers that follow the order of the corpus: sorted by range, then counted on.
+    numbered = stored(firsts.select(*name, "close", "at.doc_id", "at.line").repartitionByRange("doc_id", "line").sortWithinPartitions(
+        "doc_id", "line").withColumn("no", F.monotonically_increasing_id()), "first-lines")
+    texts = stored(lines.select("doc_id", "line", "words").join(
+        small_or_shuffled(numbered.where("close").select("doc_id", "line", "no")), ["doc_id", "line"]).select("no", "words"), "close-lines")
+    edited = _edited(texts).withColumn("edited", F.lit(True))
+    fate = stored(numbered.join(edited, "no", "left").select(
+        *name, F.struct("doc_id", "line").alias("at"), F.coalesce("edited", F.lit(False)).alias("edited")), "line-verdicts")
+    return places.drop("close").join(small_or_shuffled(fate), name).where(
+        F.col("edited") | (F.struct("doc_id", "line") > F.col("at"))).select("doc_id", "line").distinct()
 
 
 def _without(lines: Column, removed: Column) -> Column:

@@ -4,8 +4,8 @@ Two documents link when they share at least 75% of all five-word shingles that e
 has.  Equal sets are one class from the start.  A class is filed under the few shingles
 of which any partner must share one (a quarter of its set, the corpus' most common
 shingles last) and in tiles by size, since linked sets differ little in size.  Within a
-tile, a 1024-bit signature bounds the overlap from above by its differing bits; pairs
-that pass are intersected exactly, as sorted arrays.
+tile, hashed bitmap signatures of about one bit a shingle bound the overlap from above by
+their differing bits; pairs that pass are intersected exactly, as sorted arrays.
 
 First every class meets the leader of each of its shingles, which joins most groups of
 copies into one component each.  Only classes of different components are then paired,
@@ -30,7 +30,7 @@ from .hashing import windows, word_hashes
 from .tables import small_or_shuffled, stored
 
 SHINGLE_WORDS = 5
-SIGNATURE_BITS = 1024
+LEAST_BITS = 1024
 #: Shingles that more than this share of the documents have count as common.
 COMMON_SHARE = 0.0005
 _DOCS_AT_ONCE = 2000
@@ -43,8 +43,17 @@ def shingle_set(text: bytes | None) -> np.ndarray:
 def _signature(found: np.ndarray) -> np.ndarray:
     """Parity of the shingles hashed to each bit: every bit in which two signatures
     differ proves a shingle that only one of the sets has."""
-    odd = np.bincount((found % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=SIGNATURE_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    bits = max(LEAST_BITS, 1 << (len(found) - 1).bit_length())
+    odd = np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _most_shared(a: bytes, b: bytes, total: int) -> float:
+    """Upper bound of the overlap of two sets with ``total`` shingles together."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(y) > len(x):  # halving the bits of a signature adds up its halves
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return (total - int(np.bitwise_count(x ^ y).sum())) / 2
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +71,7 @@ def describe(docs: DataFrame) -> DataFrame:
     ``doc_id``, the shingles that are frequent among documents read together."""
     schema = T.StructType([
         T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("n_shingles", T.LongType()),
-        T.StructField("digest", T.ArrayType(T.LongType())), T.StructField("signature", T.ArrayType(T.LongType())),
+        T.StructField("digest", T.ArrayType(T.LongType())), T.StructField("signature", T.BinaryType()),
         T.StructField("common", T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("n", T.LongType())])))])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +85,7 @@ def describe(docs: DataFrame) -> DataFrame:
             ids = pa.concat_arrays([part.column("doc_id"), pa.nulls(1, part.column("doc_id").type)])
             rows.append({"common": [{"key": int(k), "n": int(n)} for k, n in zip(keys[often].view(np.int64), counts[often])]})
             columns = [ids] + [pa.array([r.get(f.name) for r in rows], t) for f, t in zip(schema.fields[1:], (
-                pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))))]
+                pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))))]
             yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
 
     return _binary_text(docs).mapInArrow(apply, schema)
@@ -111,10 +120,15 @@ def _compatible(a: str, b: str):
 def _linked(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) that really link: signatures first, then exact sets."""
     side = lambda c: described.select(F.col("doc_id").alias(c), F.col("signature").alias(f"s{c}"), F.col("n_shingles").alias(f"n{c}"))
-    differing = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
-    most = (F.col("na") + F.col("nb") - differing) / 2
-    likely = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(7 * most >= 3 * (F.col("na") + F.col("nb")))
-                    .select("a", "b"), "likely-pairs")
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = zip(*(batch.column(c).to_pylist() for c in ("sa", "sb", "na", "nb")))
+            keep = [7 * _most_shared(x, y, n + m) >= 3 * (n + m) for x, y, n, m in sizes]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    likely = stored(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb", "na", "nb").mapInArrow(
+        close, pairs.select("a", "b").schema), "likely-pairs")
     needed = small_or_shuffled(stored(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct(), "paired-documents"))
     texts = _binary_text(docs.join(needed, "doc_id", "left_semi"))
     both = likely.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("tb")), "b").join(
