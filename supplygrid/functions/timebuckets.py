@@ -40,13 +40,25 @@ def _floor_div(value: Column, divisor: int) -> Column:
     return (value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)
 
 
-def epoch_units_to_local_seconds(text: Column, units_per_second: int, offset_seconds: int) -> Column:
-    """Epoch count in some unit, given as a JSON number or integer text, floored to
-    whole seconds and moved to the service's wall clock.  Non-integers give null."""
-    value = text.try_cast("bigint")
+# Local seconds of year 1 to the day before the end of year 9999, so that every
+# bucket of an accepted time still has a date.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799 - SECONDS_PER_DAY
+
+
+def epoch_units_to_local_seconds(count: Column, units_per_second: int, offset_seconds: int) -> Column:
+    """Epoch count in some unit, given as a JSON leaf (``variant``), floored to whole
+    seconds and moved to the service's wall clock.
+
+    Any JSON number counts, and text that holds an integer.  Everything else gives
+    null, and so do times outside the years 1 to 9999.
+    """
+    text = F.to_json(count)
+    quoted = F.substring(text, 1, 1) == '"'
+    integer = F.try_variant_get(count, "$", "string").try_cast("bigint").cast("decimal(38,9)")
     # Decimal division keeps nanosecond counts exact; a double would round them.
-    seconds = F.floor(value.cast("decimal(20,0)") / F.lit(units_per_second)).cast("bigint")
-    return seconds + F.lit(offset_seconds)
+    value = F.when(quoted, integer).otherwise(text.try_cast("decimal(38,9)"))
+    seconds = F.floor(value / F.lit(units_per_second)) + F.lit(offset_seconds)
+    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds.try_cast("bigint"))
 
 
 def bucket_down(local_seconds: Column, window_seconds: int) -> Column:

@@ -30,74 +30,68 @@ from ..functions import s2
 from ..functions import timebuckets as tb
 from ..settings import DEFAULT_SETTINGS, JobSettings
 
+_NUMBER = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
+
 _POINT = "struct<lat: string, lng: string>"
 
 # The declared parse schema of a message body; only the fields the jobs read.
 BODY_SCHEMA = (
-    "id string, type string, createdAt string, created_at string, "
-    "body struct<"
+    "array<struct<id: string, type: string, createdAt: variant, created_at: variant, "
+    "body: struct<"
     "lastUpdatedAt: string, status: string, shiftIn: variant, "
     "vehicleModel: variant, vehicle_type: variant, availableDrivers: variant, "
     f"location: {_POINT}, passengerLocation: {_POINT}, "
     "pickup: variant, "
-    "driver: struct<id: string>, passenger: struct<id: string>>, "
-    "__malformed string"
+    "driver: struct<id: string>, passenger: struct<id: string>>>>"
 )
 
-_PARSE_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "__malformed"}
+_PARSE_OPTIONS = {"allowSingleQuotes": "false"}
 
 # White space that JSON allows around a value.
-_JSON_SPACE_CHARS = [" ", "\t", "\r", "\n"]
-_JSON_SPACE = "".join(_JSON_SPACE_CHARS)
+_JSON_SPACE = " \t\r\n"
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``m``, the parsed body, and ``json_state``: ``object``, ``not_object`` or
-    ``invalid_json``.
-
-    The parser keeps the fields it read before an error, so a truncated message
-    would otherwise look like an event.  It flags every record it could not read
-    in full, whether the text is broken or only a field had an unexpected kind;
-    just the flagged rows get a second, strict validity check.  The parse sits
-    behind a generator so that filters on its fields cannot be pushed below it and
-    repeat the parse.
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Add ``m``, the parsed body, and ``__values``, all values of the body.
+
+    The body is parsed as the content of an array: then text after the first value
+    makes it two values or an error, where a lone value would hide it.  The parse
+    sits behind a generator so that filters on its fields cannot be pushed below it
+    and repeat the parse.
     """
-    parsed = F.from_json(F.col("value"), BODY_SCHEMA, _PARSE_OPTIONS)
-    df = messages.select("*", F.inline(F.array(F.struct(parsed.alias("m")))))
-    return df.withColumn("json_state", json_state())
+    values = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), BODY_SCHEMA, _PARSE_OPTIONS)
+    df = messages.select("*", F.inline(F.array(F.struct(values.alias("__values")))))
+    return df.withColumn("m", F.get("__values", 0))
 
 
-def _edge_char(value: Column, last: bool) -> Column:
-    """First or last character of a text that is not JSON white space; the text
-    is trimmed (copied) only when it starts or ends with white space."""
-    edge = F.substring(value, -1, 1) if last else F.substring(value, 1, 1)
-    space = F.lit(_JSON_SPACE)
-    trimmed = F.rtrim(value, space) if last else F.ltrim(value, space)
-    return F.when(edge.isin(*_JSON_SPACE_CHARS), F.substring(trimmed, -1 if last else 1, 1)).otherwise(edge)
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Add ``m``, the parsed body, and ``json_state``: ``object``, ``not_object`` or
+    ``invalid_json``."""
+    return _parsed(messages).withColumn("json_state", json_state()).drop("__values")
 
 
 def json_state() -> Column:
     """``object``, ``not_object`` or ``invalid_json`` for a parsed message.
 
-    A record the parser read in full is a top-level object, so only its end is
-    checked (nothing may follow the object).  A flagged record is valid JSON only
-    if the strict parser accepts it, and an object only if it starts with a brace.
+    A body that was read as exactly one object needs no second look.  Only the
+    others go through the strict parser, which tells other JSON values from broken
+    text.
     """
-    m = F.col("m")
-    flagged = m["__malformed"].isNotNull()
+    values = F.size("__values")
     state = (
-        F.when(m.isNull(), F.lit("invalid_json"))
-        .when(flagged & F.try_parse_json(F.col("value")).isNull(), F.lit("invalid_json"))
-        .when(flagged & (_edge_char(F.col("value"), last=False) != "{"), F.lit("not_object"))
-        .when(_edge_char(F.col("value"), last=True) != "}", F.lit("invalid_json"))
-        .otherwise(F.lit("object"))
+        F.when((values == 1) & F.col("m").isNotNull(), F.lit("object"))
+        .when((values == 0) | (values > 1), F.lit("invalid_json"))
+        .when(F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).isNull(), F.lit("invalid_json"))
+        .when(F.substring(F.ltrim(F.col("value"), F.lit(_JSON_SPACE)), 1, 1) == "{", F.lit("object"))
+        .otherwise(F.lit("not_object"))
     )
     return F.coalesce(state, F.lit("invalid_json"))
 
 
 def _finite_double(text: Column) -> Column:
     x = text.try_cast("double")
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    # The cast alone would also take a type suffix, as in 6.9d.
+    return F.when(text.rlike(_NUMBER) & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
 def _by_family(feed: Column, driver: Column, passenger: Column, trip: Column) -> Column:
@@ -120,8 +114,7 @@ def normalize(messages: DataFrame, settings: JobSettings = DEFAULT_SETTINGS) ->
     next, so each typing rule refers to a leaf by name.  Unused columns are pruned
     by the optimizer, including the S2 steps and the parse fields nobody reads.
     """
-    parsed = F.from_json(F.col("value"), BODY_SCHEMA, _PARSE_OPTIONS)
-    df = messages.select("*", F.inline(F.array(F.struct(parsed.alias("m")))))
+    df = _parsed(messages)
     feed = F.col("feed")
     m = F.col("m")
     body = m["body"]

@@ -8,7 +8,7 @@ folder see the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,11 +76,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return readers[name](spark, table_path(data_dir, name))
 
 
+#: Number of each feed, which keeps the message ids of the feeds apart.
+FEED_NUMBERS = {"driver": 0, "passenger": 1, "trip": 2}
+
+
+def broker_message_id(feed: str, partition: Column, offset: Column) -> Column:
+    """One number for a feed (2 bits), partition (20 bits) and offset (40 bits)."""
+    return F.lit(FEED_NUMBERS[feed] << 60) + partition.cast("long") * F.lit(1 << 40) + offset
+
+
 def read_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str, feed: str,
                     starting_offsets: str = "latest") -> DataFrame:
     """One subscription read from Kafka as a stream of feed rows.
 
-    The broker's offset within its partition numbers the message, the record
+    Feed, partition and the broker's offset number the message, the record
     timestamp is the publish time and the record value is the body.  Needs Spark's
     Kafka connector on the classpath.
     """
@@ -91,9 +100,8 @@ def read_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str, fee
         .option("startingOffsets", starting_offsets)
         .load()
     )
-    msg_id = F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")
     return raw.select(
-        msg_id.alias("msg_id"),
+        broker_message_id(feed, F.col("partition"), F.col("offset")).alias("msg_id"),
         F.lit(feed).alias("feed"),
         F.col("timestamp").alias("arrival_ts"),
         F.col("value").cast("string").alias("value"),

@@ -14,7 +14,6 @@ history table.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import timebuckets as tb
+from . import sharedfiles
 from .feeds import HISTORY_SCHEMA
 
 _POINTER = "_CURRENT"
@@ -56,30 +56,26 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def publish(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``table_root`` and make it
     current atomically; returns the version folder."""
-    root = local_path(table_root)
+    root = table_root.rstrip("/")
     version = f"v-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(root, version))
-    staged = os.path.join(root, f".{_POINTER}.{uuid.uuid4().hex}")
-    with open(staged, "w", encoding="utf-8") as handle:
-        handle.write(version)
-    os.replace(staged, os.path.join(root, _POINTER))
-    return os.path.join(root, version)
+    writer.parquet(f"{root}/{version}")
+    sharedfiles.write_text(df.sparkSession, f"{root}/{_POINTER}", version, replace=True)
+    return f"{root}/{version}"
 
 
-def current_version(table_root: str) -> str | None:
-    pointer = os.path.join(local_path(table_root), _POINTER)
-    if not os.path.exists(pointer):
+def current_version(spark: SparkSession, table_root: str) -> str | None:
+    pointer = f"{table_root.rstrip('/')}/{_POINTER}"
+    if not sharedfiles.exists(spark, pointer):
         return None
-    with open(pointer, encoding="utf-8") as handle:
-        return os.path.join(local_path(table_root), handle.read().strip())
+    return f"{table_root.rstrip('/')}/{sharedfiles.read_text(spark, pointer).strip()}"
 
 
 def read_current(spark: SparkSession, table_root: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the version of a published table that is current now."""
-    version = current_version(table_root)
+    version = current_version(spark, table_root)
     if version is None:
         raise FileNotFoundError(f"no published version under {table_root}")
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -113,19 +109,20 @@ class HistoryTable:
         self.stored = stored
 
     def _marker(self, batch_id: int) -> str:
-        return os.path.join(local_path(self.root), "_committed", f"batch_id={batch_id}")
+        return f"{self.root.rstrip('/')}/_committed/batch_id={batch_id}"
+
+    def _commit(self, batch_id: int) -> tuple[str, str] | None:
+        """Folder and writer of a committed batch."""
+        if not sharedfiles.exists(self.spark, self._marker(batch_id)):
+            return None
+        folder, _, writer = sharedfiles.read_text(self.spark, self._marker(batch_id)).partition("\n")
+        return folder, writer
 
     def committed(self) -> dict[int, str]:
         """Batch id -> folder of its committed attempt."""
-        folder = os.path.join(local_path(self.root), "_committed")
-        if not os.path.isdir(folder):
-            return {}
-        out = {}
-        for name in os.listdir(folder):
-            if name.startswith("batch_id="):
-                with open(os.path.join(folder, name), encoding="utf-8") as handle:
-                    out[int(name.split("=", 1)[1])] = handle.read().strip()
-        return out
+        names = sharedfiles.names(self.spark, f"{self.root.rstrip('/')}/_committed")
+        batches = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+        return {b: self._commit(b)[0] for b in batches}
 
     def appended(self, before_batch: int | None = None, bucket_dates: list | None = None) -> DataFrame | None:
         """Appended revisions, only of batches before ``before_batch`` and of the
@@ -158,11 +155,20 @@ class HistoryTable:
             out = out.unionByName(part)
         return out
 
-    def append(self, revisions: DataFrame, batch_id: int) -> bool:
-        """Write one batch of revisions unless that batch is already committed;
-        returns whether this call committed it."""
-        marker = self._marker(batch_id)
-        if os.path.exists(marker):
+    def _already(self, batch_id: int, writer: str) -> bool:
+        """Whether ``writer`` has committed this batch before.  A batch id taken by
+        another writer is an error: its rows are not the ones at hand."""
+        commit = self._commit(batch_id)
+        if commit and commit[1] != writer:
+            raise ValueError(
+                f"batch {batch_id} of {self.root} was written by {commit[1] or 'a batch job'}, not by {writer or 'a batch job'}; "
+                "a stream with a new checkpoint needs a new history root")
+        return commit is not None
+
+    def append(self, revisions: DataFrame, batch_id: int, writer: str = "") -> bool:
+        """Write one batch of revisions unless ``writer`` (a streaming query's id) has
+        committed it already; returns whether this call committed it."""
+        if self._already(batch_id, writer):
             return False
         attempt = f"{self.root.rstrip('/')}/attempts/batch-{batch_id:09d}-{uuid.uuid4().hex}"
         bucket_date = tb.local_date(tb.table_label_to_local_seconds(F.col("TIMESTAMP")))
@@ -173,11 +179,7 @@ class HistoryTable:
             .write.mode("errorifexists")
             .parquet(attempt)
         )
-        os.makedirs(os.path.dirname(marker), exist_ok=True)
-        try:
-            fd = os.open(marker, os.O_CREAT | os.O_EXCL | os.O_WRONLY)
-        except FileExistsError:
-            return False
-        with os.fdopen(fd, "w", encoding="utf-8") as handle:
-            handle.write(local_path(attempt))
-        return True
+        if sharedfiles.write_text(self.spark, self._marker(batch_id), f"{attempt}\n{writer}"):
+            return True
+        self._already(batch_id, writer)
+        return False

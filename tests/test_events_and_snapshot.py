@@ -3,11 +3,16 @@ row-at-a-time versions in ``bruteforce``."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import math
 import os
 
 import pytest
 
+from supplygrid.operators import quality
+from supplygrid.operators import events as ev
 from supplygrid.plans import core
 from supplygrid.settings import JobSettings
 from supplygrid.sources.feeds import read_table
@@ -100,3 +105,18 @@ def test_revisions_match(spark, folder):
         assert all(a < b for a, b in zip(times, times[1:]))
         if key in stored:
             assert times[0] > stored[key][0]
+
+
+def test_odd_times_do_not_stop_the_jobs(spark):
+    # Made-up trips: good, nanoseconds for milliseconds, a float, and a fraction as text.
+    place = {"vehicle_type": 1, "pickup": {"location": [{"lat": 12.9, "lng": 77.6}]}}
+    times = [1748811717000, 1748811717000000000, 1.748811717e12, "1.5"]
+    rows = [(i, "trip", dt.datetime(2025, 6, 2), json.dumps({"id": str(i), "type": "trip_created", "created_at": t, "body": place}))
+            for i, t in enumerate(times)]
+    # Two objects in one body, and a brace too many, are not one JSON value.
+    rows += [(10, "trip", rows[0][2], rows[0][3] + " " + rows[0][3]), (11, "trip", rows[0][2], rows[0][3] + "}")]
+    messages = spark.createDataFrame(rows, "msg_id long, feed string, arrival_ts timestamp, value string")
+    events = {r.msg_id: r.event_time for r in ev.ride_events(messages).collect()}
+    assert events[0] == events[2] is not None and events[1] is None and events[3] is None and len(events) == 4
+    reasons = {r.msg_id: r.reason for r in quality.quarantine(ev.normalize(messages)).collect()}
+    assert reasons == {1: "bad_time", 3: "bad_time", 10: "invalid_json", 11: "invalid_json"}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from supplygrid.functions import jsonvalues as J
 from supplygrid.functions import s2
 from supplygrid.functions import timebuckets as tb
+from supplygrid.sources import feeds
 from supplygrid.operators import events as ev
 
 from . import bruteforce as bf
@@ -55,10 +56,21 @@ def test_driver_time_only_padded_form(spark):
 
 
 def test_epoch_units_floor_exactly(spark):
-    values = ["1748811717999999999", "1748811718000000000", "-1", "1.5", "abc", None, " 1748811717000000000 "]
-    df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = [r.s for r in df.select(tb.epoch_units_to_local_seconds(F.col("v"), 10**9, 0).alias("s")).collect()]
-    assert got == [1748811717, 1748811718, -1, None, None, None, 1748811717]
+    leaves = {  # JSON leaf -> whole seconds
+        '"1748811717999999999"': 1748811717, '"1748811718000000000"': 1748811718, "-1": -1, '"1.5"': None, '"abc"': None,
+        "null": None, "true": None, '" 1748811717000000000 "': 1748811717, "1748811717999999999.0": 1748811717,
+        "1.748811717e18": 1748811717, "1e300": None, "99999999999999999999999999": None, "[1]": None,
+    }
+    df = spark.createDataFrame([(k,) for k in leaves], "v string").select("v", F.parse_json("v").alias("leaf"))
+    got = {r.v: r.s for r in df.select("v", tb.epoch_units_to_local_seconds(F.col("leaf"), 10**9, 0).alias("s")).collect()}
+    assert got == leaves
+
+
+def test_message_ids_differ_between_feeds(spark):
+    df = spark.createDataFrame([(p, o) for p in (0, 3) for o in (0, 7)], "partition int, offset long")
+    ids = [r[0] for feed in feeds.FEED_NUMBERS for r in df.select(
+        feeds.broker_message_id(feed, F.col("partition"), F.col("offset"))).collect()]
+    assert len(set(ids)) == len(ids) == 12 and min(ids) >= 0
 
 
 TRUTHY = {  # JSON leaf -> Python truthiness

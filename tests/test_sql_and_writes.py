@@ -135,12 +135,26 @@ def test_history_append_is_idempotent(spark, data_root, scratch_dir):
         assert r.SUPPLY >= prev.SUPPLY
 
 
+def test_history_batches_belong_to_one_writer(spark, data_root, scratch_dir):
+    rows = core.metrics_history_revisions(spark, os.path.join(data_root, "sf0.001")).limit(3)
+    table = storage.HistoryTable(spark, os.path.join(scratch_dir, "history"))
+    assert table.append(rows, 0, "stream-a")
+    assert not table.append(rows, 0, "stream-a")
+    # A stream with a new checkpoint starts at batch 0 again; its rows must not vanish.
+    with pytest.raises(ValueError):
+        table.append(rows, 0, "stream-b")
+    # A write that stopped before its commit leaves files that nobody reads.
+    rows.write.parquet(f"{table.root}/attempts/batch-000000001-stopped")
+    assert table.appended().count() == 3 and list(table.committed()) == [0]
+    assert table.append(rows, 1, "stream-a") and table.appended().count() == 6
+
+
 def test_publish_swaps_whole_versions(spark, scratch_dir):
     root = os.path.join(scratch_dir, "table")
     first = storage.publish(spark.range(3), root)
-    assert storage.current_version(root) == first
+    assert storage.current_version(spark, root) == first
     second = storage.publish(spark.range(5), root)
-    assert storage.current_version(root) == second and os.path.isdir(first)
+    assert storage.current_version(spark, root) == second and os.path.isdir(first)
     assert storage.read_current(spark, root).count() == 5
 
 
