@@ -31,8 +31,10 @@ from .tables import small_or_shuffled, stored
 
 SHINGLE_WORDS = 5
 LEAST_BITS = 1024
-#: Shingles that more than this share of the documents have count as common.
-COMMON_SHARE = 0.0005
+#: Shingles under which more documents than this would be filed count as common; of
+#: these, at most the given number, the most common ones, are sent to every task.
+CROWDED = 16
+MOST_COMMON = 1_000_000
 _DOCS_AT_ONCE = 2000
 
 
@@ -67,12 +69,10 @@ def _binary_text(docs: DataFrame) -> DataFrame:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """Size, digest and signature of each document's set, and, in rows without
-    ``doc_id``, the shingles that are frequent among documents read together."""
+    """Size, digest and signature of each document's set."""
     schema = T.StructType([
         T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("n_shingles", T.LongType()),
-        T.StructField("digest", T.ArrayType(T.LongType())), T.StructField("signature", T.BinaryType()),
-        T.StructField("common", T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("n", T.LongType())])))])
+        T.StructField("digest", T.ArrayType(T.LongType())), T.StructField("signature", T.BinaryType())])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
@@ -80,12 +80,8 @@ def describe(docs: DataFrame) -> DataFrame:
             rows = [{"n_shingles": len(s), "signature": _signature(s),
                      "digest": [int(np.bitwise_xor.reduce(s).view(np.int64)), int(np.add.reduce(s * (s | np.uint64(1))).view(np.int64))]}
                     if len(s) else {"n_shingles": 0, "signature": None, "digest": None} for s in sets]
-            keys, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= max(4, COMMON_SHARE * len(sets))
-            ids = pa.concat_arrays([part.column("doc_id"), pa.nulls(1, part.column("doc_id").type)])
-            rows.append({"common": [{"key": int(k), "n": int(n)} for k, n in zip(keys[often].view(np.int64), counts[often])]})
-            columns = [ids] + [pa.array([r.get(f.name) for r in rows], t) for f, t in zip(schema.fields[1:], (
-                pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))))]
+            columns = [part.column("doc_id")] + [pa.array([r[f.name] for r in rows], t) for f, t in zip(
+                schema.fields[1:], (pa.int64(), pa.list_(pa.int64()), pa.binary()))]
             yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
 
     return _binary_text(docs).mapInArrow(apply, schema)
@@ -152,17 +148,16 @@ def _linked(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFram
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest ``doc_id`` reachable
     over links) of every document."""
-    rows = stored(describe(docs), "shingle-sets")
-    described = rows.where("doc_id is not null").drop("common")
-    least = max(8, COMMON_SHARE * described.count())
-    # At most (mean set size / COMMON_SHARE) shingles can be this common, however many documents there are.
-    common = rows.where("doc_id is null").select(F.explode("common").alias("c")).groupBy("c.key").agg(F.sum("c.n").alias("n")).where(F.col("n") >= least)
-    common = np.sort(np.array([r["key"] for r in common.select("key").collect()], np.int64).view(np.uint64))
+    described = stored(describe(docs), "shingle-sets")
     classes = described.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     copies = stored(described.join(classes, ["digest", "n_shingles"]).where("doc_id <> first").select("doc_id", "first"), "equal-sets")
     unique = docs.join(small_or_shuffled(copies.select("doc_id")), "doc_id", "left_anti")
 
+    # Which shingles come last only decides how much there is to compare, not what is found.
+    crowded = _filed(unique, np.zeros(0, np.uint64)).groupBy("key").count().where(F.col("count") > CROWDED)
+    crowded = crowded.orderBy(F.desc("count"), "key").limit(MOST_COMMON).select("key").toArrow().column("key").to_numpy()
+    common = np.sort(crowded.astype(np.int64).view(np.uint64))
     filed = _filed(unique, common).repartition("key")
     leaders = filed.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("leader"), F.max("doc_id").alias("last")).where("leader.doc_id <> last")
     shared = stored(filed.join(leaders.select("key", "leader"), "key").select(
