@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,8 +143,9 @@ class HistoryTable:
         if self.stored is not None:
             stored = self.stored
             if bucket_dates is not None:
-                day = tb.local_date(tb.table_label_to_local_seconds(F.col("TIMESTAMP")))
-                stored = stored.where(day.isin(list(bucket_dates)))
+                # A condition on the start of the label reaches the Parquet scan.
+                days = [F.col("TIMESTAMP").startswith(f"{d:%d-%m-}{d.year:04d} ") for d in bucket_dates]
+                stored = stored.where(reduce(Column.__or__, days, F.lit(False)))
             parts.append(stored.select(*HISTORY_SCHEMA.fieldNames()))
         appended = self.appended(before_batch, bucket_dates)
         if appended is not None:

@@ -4,9 +4,11 @@ atomic publishing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
+import urllib.parse
 
 import duckdb
 import pytest
@@ -87,35 +89,45 @@ def test_archive_round_trip(spark, folder, scratch_dir):
 
 
 def test_json_files_numbering_and_no_overwrite(spark, data_root, scratch_dir):
-    folder = os.path.join(data_root, "sf0.001")
-    messages = read_table(spark, folder, "ride_messages")
+    messages = read_table(spark, os.path.join(data_root, "sf0.001"), "ride_messages")
     root = os.path.join(scratch_dir, "json")
-    elements = publishing.archive_json_files_job(spark, messages, root)
-    files = {r.path: r for r in arc.archive_files(elements).collect()}
-    total = 0
-    for path, r in files.items():
-        with open(os.path.join(root, path), encoding="utf-8") as handle:
-            text = handle.read()
-        items = json.loads(text)
-        assert len(items) == r.n_events
-        total += r.n_events
-        for item in items:
-            assert json.dumps(item, sort_keys=True, indent=4) in text.replace("\n    ", "\n")
-    archived = sum(1 for m in messages.collect()
-                   if (e := bf.normalize(*m)) is not None and e["event_time"] and e["vehicle_model"] is not None)
-    assert total == archived
-    by_folder = {}
-    for path in files:
-        head, name = path.rsplit("/", 1)
-        by_folder.setdefault(head, []).append(int(name.split(".")[0]))
-    for numbers in by_folder.values():
-        assert sorted(numbers) == list(range(len(numbers)))
-    again = publishing.archive_json_files_job(spark, messages, root)
-    second = {r.path for r in arc.archive_files(again).collect()}
-    assert not (second & set(files))
-    for path in second:
-        head, name = path.rsplit("/", 1)
-        assert int(name.split(".")[0]) >= len(by_folder[head])
+    want = {}
+    for m in messages.collect():
+        e = bf.normalize(*m)
+        if e is not None and e["event_time"] and e["vehicle_model"] is not None:
+            head = (bf.FOLDERS[m.feed], e["vehicle_model"], e["bucket"].strftime("%Y/%m/%d/%H-%M-%S"))
+            window = int(m.arrival_ts.timestamp()) // 300
+            want.setdefault(head, {}).setdefault(window, []).append(json.dumps(json.loads(m.value), sort_keys=True))
+    # A file that another job left in one of the folders, with a number of its own.
+    busy = min(h for h in want if h[1].isalnum())
+    os.makedirs(os.path.join(root, *busy))
+    with open(os.path.join(root, *busy, "04.json"), "x", encoding="utf-8") as handle:
+        handle.write("[]")
+
+    for run in range(2):
+        before = {} if run == 0 else {r.path: r.content for r in arc.archive_files(spark, root).collect()}
+        publishing.archive_json_files_job(spark, messages, root)
+        files = {r.path: r for r in arc.archive_files(spark, root).collect()}
+        assert all(files[path].content == content for path, content in before.items())
+        for head, windows in want.items():
+            model = urllib.parse.quote_plus(head[1], safe="*") or "%"
+            first = run * len(windows) + (5 if head == busy else 0)
+            for number, window in enumerate(sorted(windows), first):
+                file = files[f"{head[0]}/{model}/{head[2]}/{number:02d}.json"]
+                items = json.loads(file.content)
+                assert file.n_events == len(items)
+                assert sorted(json.dumps(x, sort_keys=True) for x in items) == sorted(windows[window])
+                assert file.content == json.dumps(items, sort_keys=True, indent=4)
+        assert len(files) == 1 + (run + 1) * sum(map(len, want.values()))
+
+
+def test_stored_history_is_pruned_in_the_scan(spark, small_dir, scratch_dir):
+    stored = read_table(spark, small_dir, "metrics_history")
+    table = storage.HistoryTable(spark, os.path.join(scratch_dir, "history"), stored)
+    rows = table.rows(bucket_dates=[dt.date(2025, 6, 2), dt.date(2025, 6, 3)])
+    assert "StringStartsWith(TIMESTAMP,02-06-2025 )" in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == sum(r.TIMESTAMP[:10] in ("02-06-2025", "03-06-2025") for r in stored.collect() if r.TIMESTAMP)
+    assert table.rows(bucket_dates=[]).isEmpty()
 
 
 def test_history_append_is_idempotent(spark, data_root, scratch_dir):
