@@ -15,11 +15,18 @@ BROADCAST_ROWS = 1_000_000
 SPACE = r"\x20\x09-\x0D"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Rows of a narrow table that one task handles at least, where a bound of all rows is known.
+ROWS_PER_TASK = 50_000
+
+
+def stored(df: DataFrame, name: str, most_rows: int | None = None) -> DataFrame:
     """``df`` written once to a new folder under the cluster's shared checkpoint
     folder and read back, so later steps neither recompute it nor depend on the
-    executors that made it."""
+    executors that made it.  If ``df`` is known to have ``most_rows`` at most, it takes
+    no more tasks and files than so many rows need."""
     path = run_folder(df.sparkSession, name)
+    if most_rows is not None:
+        df = df.coalesce(most_rows // ROWS_PER_TASK + 1)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
