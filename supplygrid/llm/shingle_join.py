@@ -31,10 +31,8 @@ from .tables import small_or_shuffled, stored
 
 SHINGLE_WORDS = 5
 LEAST_BITS = 1024
-#: Shingles under which more documents than this would be filed count as common; of
-#: these, at most the given number, the most common ones, are sent to every task.
-CROWDED = 16
-MOST_COMMON = 1_000_000
+#: Counters that the shingles of the corpus are hashed to, to see which are common.
+COUNTERS = 1 << 22
 _DOCS_AT_ONCE = 2000
 
 
@@ -87,24 +85,45 @@ def describe(docs: DataFrame) -> DataFrame:
     return _binary_text(docs).mapInArrow(apply, schema)
 
 
-def _filed(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``key``, ``doc_id``, ``n`` for the shingles under which each document is filed."""
-    schema = T.StructType([T.StructField("key", T.LongType()), docs.schema["doc_id"], T.StructField("n", T.LongType())])
+def _commonness(docs: DataFrame) -> np.ndarray:
+    """How common the shingles of each counter are in all documents, on a log scale."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for part in _parts(batches):
+            found = np.concatenate([shingle_set(t.as_py()) for t in part.column("text")])
+            counts += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        for used in np.array_split(np.flatnonzero(counts), 64):
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["counter", "n"])
+
+    totals = _binary_text(docs).mapInArrow(apply, "counter int, n long").groupBy("counter").agg(
+        F.floor(4 * F.log2(F.sum("n"))).cast("short").alias("level")).toArrow()
+    levels = np.zeros(COUNTERS, np.uint8)
+    levels[totals.column("counter").to_numpy()] = totals.column("level").to_numpy()
+    return levels
+
+
+def _filed(docs: DataFrame, levels: np.ndarray) -> DataFrame:
+    """``key``, ``doc_id``, ``n``, ``rest`` for the shingles under which each document is
+    filed: the first quarter of its set, and one more, by how common they are.  ``rest``
+    counts the set's shingles from this one on."""
+    schema = T.StructType([T.StructField("key", T.LongType()), docs.schema["doc_id"], T.StructField("n", T.LongType()),
+                           T.StructField("rest", T.LongType())])
 
     def prefix(found: np.ndarray) -> np.ndarray:
-        if len(common):
-            last = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
-            found = np.concatenate([found[~last], found[last]])
-        return found[: len(found) - -(-3 * len(found) // 4) + 1] if len(found) else found
+        order = np.argsort(levels[(found % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
+        return found[order[: len(found) - -(-3 * len(found) // 4) + 1]]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             sets = [shingle_set(t.as_py()) for t in part.column("text")]
             keys = [prefix(s) for s in sets]
             owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+            sizes = np.array([len(s) for s in sets], np.int64)[owner]
+            before = np.concatenate([np.arange(len(k)) for k in keys])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys).view(np.int64)), part.column("doc_id").take(pa.array(owner)),
-                 pa.array(np.array([len(s) for s in sets], np.int64)[owner])], schema.fieldNames())
+                 pa.array(sizes), pa.array(sizes - before)], schema.fieldNames())
 
     return _binary_text(docs).mapInArrow(apply, schema)
 
@@ -155,28 +174,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     unique = docs.join(small_or_shuffled(copies.select("doc_id")), "doc_id", "left_anti")
 
     # Which shingles come last only decides how much there is to compare, not what is found.
-    crowded = _filed(unique, np.zeros(0, np.uint64)).groupBy("key").count().where(F.col("count") > CROWDED)
-    crowded = crowded.orderBy(F.desc("count"), "key").limit(MOST_COMMON).select("key").toArrow().column("key").to_numpy()
-    common = np.sort(crowded.astype(np.int64).view(np.uint64))
-    filed = _filed(unique, common).repartition("key")
+    filed = _filed(unique, _commonness(unique)).repartition("key")
     leaders = filed.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("leader"), F.max("doc_id").alias("last")).where("leader.doc_id <> last")
     shared = stored(filed.join(leaders.select("key", "leader"), "key").select(
-        "key", "doc_id", "n", F.col("leader.doc_id").alias("leader"), F.col("leader.n").alias("leader_n")), "shared-shingles")
+        "key", "doc_id", "n", "rest", F.col("leader.doc_id").alias("leader"), F.col("leader.n").alias("leader_n")), "shared-shingles")
     stars = shared.where((F.col("doc_id") != F.col("leader")) & _compatible("n", "leader_n")).select(
         F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _linked(stars, unique, described)
     joined = components(links)
 
     # What is left are pairs of classes from different components that share a tile.
-    member = shared.select("key", "doc_id", "n").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+    member = shared.select("key", "doc_id", "n", "rest").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     mixed = member.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
     member = stored(member.join(mixed, "key").withColumn("band", F.floor(F.log(F.col("n")) / F.log(F.lit(4 / 3)) + 1e-9)), "shingle-tiles")
-    small = member.select("key", F.col("band").alias("tile"), F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
+    small = member.select("key", F.col("band").alias("tile"), F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("rest").alias("ra"), F.col("component").alias("ca"))
     large = member.select("key", F.explode(F.array(F.col("band") - 1, "band")).alias("tile"), F.col("doc_id").alias("b"),
-                          F.col("n").alias("nb"), F.col("component").alias("cb"))
+                          F.col("n").alias("nb"), F.col("rest").alias("rb"), F.col("component").alias("cb"))
     ordered = (F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b")))
-    pairs = small.join(large, ["key", "tile"]).where((F.col("ca") != F.col("cb")) & ordered & _compatible("na", "nb")).select("a", "b").distinct()
+    # All that two sets share lies behind the first shingle they share, so that one leaves room for it.
+    room = 7 * F.least("ra", "rb") >= 3 * (F.col("na") + F.col("nb"))
+    pairs = small.join(large, ["key", "tile"]).where((F.col("ca") != F.col("cb")) & ordered & _compatible("na", "nb") & room).select("a", "b").distinct()
     links = links.union(_linked(pairs, unique, described)).union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     return described.select("doc_id", "n_shingles").join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
