@@ -174,10 +174,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     unique = docs.join(small_or_shuffled(copies.select("doc_id")), "doc_id", "left_anti")
 
     # Which shingles come last only decides how much there is to compare, not what is found.
-    filed = _filed(unique, _commonness(unique)).repartition("key")
-    leaders = filed.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("leader"), F.max("doc_id").alias("last")).where("leader.doc_id <> last")
-    shared = stored(filed.join(leaders.select("key", "leader"), "key").select(
-        "key", "doc_id", "n", "rest", F.col("leader.doc_id").alias("leader"), F.col("leader.n").alias("leader_n")), "shared-shingles")
+    filed = _filed(unique, _commonness(unique))
+    leaders = stored(filed.groupBy("key").agg(
+        F.min("doc_id").alias("leader"), F.min_by("n", "doc_id").alias("leader_n"), F.max("doc_id").alias("last"))
+        .where("leader <> last").drop("last"), "shingle-leaders")
+    shared = stored(filed.join(small_or_shuffled(leaders), "key"), "shared-shingles")
     stars = shared.where((F.col("doc_id") != F.col("leader")) & _compatible("n", "leader_n")).select(
         F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _linked(stars, unique, described)
