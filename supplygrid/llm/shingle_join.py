@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     unique = docs.join(small_or_shuffled(copies.select("doc_id")), "doc_id", "left_anti")
 
     # Which shingles come last only decides how much there is to compare, not what is found.
-    filed = _filed(unique, _commonness(unique))
+    filed = stored(_filed(unique, _commonness(unique)), "filed-shingles")
     leaders = stored(filed.groupBy("key").agg(
         F.min("doc_id").alias("leader"), F.min_by("n", "doc_id").alias("leader_n"), F.max("doc_id").alias("last"))
         .where("leader <> last").drop("last"), "shingle-leaders")
