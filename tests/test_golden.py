@@ -8,6 +8,7 @@ window is five minutes, place A has ratio 0.5 and place B has none.  Messages
 from __future__ import annotations
 
 import json
+import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -17,6 +18,8 @@ from supplygrid.operators import events as ev
 from supplygrid.operators import history as hist
 from supplygrid.operators import metrics, quality
 from supplygrid.settings import JobSettings
+from supplygrid.sources.feeds import read_messages_stream
+from supplygrid.streaming import jobs
 
 from . import bruteforce as bf
 
@@ -131,3 +134,13 @@ def test_archive_files(spark, messages):
 def test_quarantine_of_the_scenario(spark, messages):
     reasons = {r.msg_id: r.reason for r in quality.quarantine(ev.normalize(messages, SETTINGS), SETTINGS).collect()}
     assert reasons == {11: "no_model", 12: "invalid_json", 13: "not_object", 14: "wrong_type"}
+
+
+def test_archive_stream_of_the_scenario(spark, messages, scratch_dir):
+    messages.repartition(4).write.parquet(f"{scratch_dir}/feed")
+    feed = read_messages_stream(spark, f"{scratch_dir}/feed")
+    jobs.start_archive({"all": feed}, f"{scratch_dir}/archive", f"{scratch_dir}/checkpoint", SETTINGS).awaitTermination()
+    stored = arc.read_archive(spark, f"{scratch_dir}/archive")
+    assert sorted(r.msg_id for r in stored.select("msg_id").collect()) == [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 15, 16]
+    files = [os.path.dirname(f) for f in stored.inputFiles()]
+    assert len(files) == len(set(files))
