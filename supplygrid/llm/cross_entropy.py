@@ -6,9 +6,10 @@ target model minus that under the background model: the lower, the more it reads
 the target texts.  Each document's own words are taken out of the counts before it is
 scored, so texts of the target set have no advantage.
 
-The models keep words and pairs above a share of all words, which bounds their size
-whatever the corpus; everything rarer counts as the unknown word or falls back to
-single words, in both models alike.
+All words and pairs count, however rare.  As such models outgrow any one machine, the
+documents are dealt into blocks, and each block gets the counts of its own words and pairs
+only, summed over the corpus.  What occurs once in the corpus is not sent back: without
+the document's own words its count is zero.
 
 Defined results: texts without words have null losses; with an empty target set both
 models lack data in the same way and scores only reflect the background.
@@ -16,8 +17,6 @@ models lack data in the same way and scores only reflect the background.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,49 +26,62 @@ from pyspark.sql import types as T
 from .hashing import mix, word_hashes
 from .tables import stored
 
-#: Share of all words that a word or pair needs to stay in the models.
-LEAST_SHARE = 5e-7
+#: Bytes of text in a block of documents, on average.
+BLOCK_BYTES = 8 << 20
 #: Weight of the single-word estimate in the pair estimate, in words.
 BACKOFF = 4.0
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    return mix(words[:-1] * _PAIR + words[1:])
-
-
-def _count(docs: DataFrame) -> DataFrame:
-    """``key``, ``target``, ``background``: counts of all words and pairs.  Key 0 holds
-    the number of words."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, target = [np.zeros(1, np.uint64)], [np.zeros(1)]
-            totals = np.zeros(2)
-            for text, wanted in zip(batch.column("text"), batch.column("is_target").to_pylist()):
-                words = word_hashes(text.as_py())
-                totals[int(wanted)] += len(words)
-                for found in (words, _pairs(words)):
-                    keys.append(found)
-                    target.append(np.full(len(found), float(wanted)))
-            every, place = np.unique(np.concatenate(keys), return_inverse=True)
-            wanted = np.bincount(place, np.concatenate(target))
-            rest = np.bincount(place) - wanted
-            wanted[0], rest[0] = totals[1], totals[0]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(every.view(np.int64)), pa.array(wanted.astype(np.int64)), pa.array(rest.astype(np.int64))],
-                ["key", "target", "background"])
-
-    counted = docs.mapInArrow(apply, "key long, target long, background long")
-    return counted.groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+def _keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the words (even) and of the pairs (odd)."""
+    return words & ~np.uint64(1), mix(words[:-1] * _PAIR + words[1:]) | np.uint64(1)
+
+
+def _block_counts(docs: DataFrame, blocks: int) -> DataFrame:
+    """Per ``block`` of ``docs`` and slice of all keys: ``keys`` of the block's words and
+    pairs and ``counts`` (target, background) over the whole corpus, as packed arrays.
+    ``words``, ``target`` and ``background`` add up to the distinct and all words."""
+
+    def count(table: pa.Table) -> pa.Table:
+        keys, target = [np.zeros(0, np.uint64)], [np.zeros(0)]
+        for text, wanted in zip(table.column("text"), table.column("is_target").to_pylist()):
+            for found in _keys(word_hashes(text.as_py())):
+                keys.append(found)
+                target.append(np.full(len(found), float(wanted)))
+        every, place, times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        wanted = np.bincount(place, np.concatenate(target), len(every)).astype(np.int64)
+        counts = np.stack([wanted, times - wanted], 1)
+        part = ((every >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(1, blocks))
+        packed = lambda x: pa.array([p.tobytes() for p in np.split(x[order], cuts)], pa.binary())
+        return pa.table({"slice": pa.array(range(blocks), pa.int32()), "block": pa.array([table.column("block")[0].as_py()] * blocks, pa.int32()),
+                         "keys": packed(every), "counts": packed(counts)})
+
+    def add(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("keys")]
+        counts = np.concatenate([np.frombuffer(x.as_py(), np.int64).reshape(-1, 2) for x in table.column("counts")])
+        every, place = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.stack([np.bincount(place, counts[:, i], len(every)) for i in (0, 1)], 1).astype(np.int64)
+        sent = [p[sums[p].sum(axis=1) > 1] for p in np.split(place, np.cumsum([len(k) for k in keys])[:-1])]
+        single = every & np.uint64(1) == 0
+        once = lambda x: pa.array([int(x)] + [0] * (len(keys) - 1), pa.int64())
+        return pa.table({"block": table.column("block"), "keys": pa.array([every[p].tobytes() for p in sent], pa.binary()),
+                         "counts": pa.array([sums[p].tobytes() for p in sent], pa.binary()), "words": once(single.sum()),
+                         "target": once(sums[single, 0].sum()), "background": once(sums[single, 1].sum())})
+
+    counted = docs.groupBy("block").applyInArrow(count, "slice int, block int, keys binary, counts binary")
+    return counted.groupBy("slice").applyInArrow(
+        add, "block int, keys binary, counts binary, words long, target long, background long")
 
 
 class PairModels:
-    """Counts of the shared vocabulary and pairs in both corpora."""
+    """Counts of words and pairs in both corpora, for the documents of one block."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, vocabulary: int):
         order = np.argsort(keys)
-        self.keys, self.counts, self.totals = keys[order], counts[order].astype(np.float32), totals
+        self.keys, self.counts, self.totals, self.vocabulary = keys[order], counts[order], totals, vocabulary
 
     def _seen(self, keys: np.ndarray, own: int) -> np.ndarray:
         """Counts (rows: target, background) of ``keys`` without this document's share."""
@@ -88,28 +100,15 @@ class PairModels:
         own = 0 if is_target else 1
         totals = self.totals.copy()
         totals[own] = max(totals[own] - len(words), 0)
-        alone = self._seen(words, own)
-        single = (alone + 1) / (totals + len(self.keys) + 1)[:, None]
-        pairs = self._seen(_pairs(words), own)
+        singles, doubles = _keys(words)
+        alone = self._seen(singles, own)
+        single = (alone + 1) / (totals + self.vocabulary + 1)[:, None]
+        pairs = self._seen(doubles, own)
         chance = single.copy()
         chance[:, 1:] = (pairs + BACKOFF * single[:, 1:]) / (np.maximum(alone[:, :-1], pairs) + BACKOFF)
         return -np.log(chance).mean(axis=1)
 
 
-def fit(docs: DataFrame, least_share: float = LEAST_SHARE) -> PairModels:
-    """Count both models over ``docs`` (``text`` in bytes, ``is_target``).  At most
-    ``2 / least_share`` keys are kept and sent to the tasks."""
-    counts = stored(_count(docs.select("text", "is_target")), "word-pair-counts")
-    totals = counts.where("key = 0").first()
-    if totals is None:
-        return PairModels(np.zeros(0, np.uint64), np.zeros((0, 2)), np.zeros(2))
-    least = max(2.0, least_share * (totals["target"] + totals["background"]))
-    kept = counts.where((F.col("key") != 0) & (F.col("target") + F.col("background") >= least)).toArrow()
-    column = lambda name: kept.column(name).to_numpy()
-    return PairModels(column("key").astype(np.int64).view(np.uint64), np.stack([column("target"), column("background")], 1),
-                      np.array([totals["target"], totals["background"]], float))
-
-
 def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``difference``.
 
@@ -117,20 +116,26 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     marks = target_ids.select("doc_id").distinct().withColumn("_target", F.lit(True))
     marked = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(marks, "doc_id", "left").select(
         "doc_id", "text", F.coalesce("_target", F.lit(False)).alias("is_target"))
-    shared = docs.sparkSession.sparkContext.broadcast(fit(marked))
+    size = marked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    dealt = marked.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    counts = stored(_block_counts(dealt, blocks), "word-pair-counts")
+    sums = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "target", "background"))).first()
+    vocabulary, totals = sums[0], np.array(sums[1:], float)
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_words", T.LongType()),
                            T.StructField("target_loss", T.DoubleType()), T.StructField("background_loss", T.DoubleType())])
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, found = [], []
-            for text, wanted in zip(batch.column("text"), batch.column("is_target").to_pylist()):
-                words = word_hashes(text.as_py())
-                sizes.append(len(words))
-                loss = shared.value.losses(words, wanted)
-                found.append((None, None) if loss is None else (float(loss[0]), float(loss[1])))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64())] + [pa.array([x[i] for x in found], pa.float64()) for i in (0, 1)],
-                schema.fieldNames())
-
-    return marked.mapInArrow(apply, schema).withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    def apply(texts: pa.Table, known: pa.Table) -> pa.Table:
+        joined = lambda c, kind: np.frombuffer(b"".join(known.column(c).to_pylist()), kind)
+        models = PairModels(joined("keys", np.uint64), joined("counts", np.int64).reshape(-1, 2), totals, vocabulary)
+        sizes, found = [], []
+        for text, wanted in zip(texts.column("text"), texts.column("is_target").to_pylist()):
+            words = word_hashes(text.as_py())
+            sizes.append(len(words))
+            loss = models.losses(words, wanted)
+            found.append((None, None) if loss is None else (float(loss[0]), float(loss[1])))
+        return pa.table([texts.column("doc_id"), pa.array(sizes, pa.int64())] + [pa.array([x[i] for x in found], pa.float64()) for i in (0, 1)],
+                        schema.fieldNames())
+
+    scored = dealt.groupBy("block").cogroup(counts.select("block", "keys", "counts").groupBy("block")).applyInArrow(apply, schema)
+    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
