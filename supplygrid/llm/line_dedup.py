@@ -7,9 +7,10 @@ line, which one edit always leaves intact; only those lines emit all their varia
 Equal variants are joined through their earliest line, and the edit distance of each
 pair is verified on the words.
 
-Defined results: lines under five words are never removed; whitespace between words is
-ignored; a line goes if any earlier line (by ``doc_id``, then position) is within the
-bound, even one that goes itself; null texts stay null, empty ones empty; repeated
+Defined results: exact repeats of every line that has a word go; a changed word is only
+allowed for between lines of five words or more; whitespace between words is ignored; a
+line goes if any earlier line (by ``doc_id``, then position) is within the bound, even one
+that goes itself; null texts stay null, empty ones empty; repeated
 ``doc_id`` rows are treated as one document.
 """
 
@@ -91,13 +92,14 @@ def _edited(texts: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and ``line`` of every line to remove."""
-    lines = _lines(docs.select("doc_id", "text")).where(F.col("n") >= min_words)
+    """``doc_id`` and ``line`` of every line to remove.  Lines under ``min_words`` have to
+    be equal."""
+    lines = _lines(docs.select("doc_id", "text")).where("words <> ''")
     # Two 64-bit hashes name a line, so that no two of very many lines are taken for one.
     name = ["x", "y"]
     hashed = stored(lines.select(
         F.xxhash64("words").alias("x"), F.xxhash64("words", F.lit(7)).alias("y"), "doc_id", "line",
-        _halves(F.col("words"), F.col("n")).alias("halves")), "line-hashes")
+        F.when(F.col("n") >= min_words, _halves(F.col("words"), F.col("n"))).alias("halves")), "line-hashes")
     halves = hashed.select("x", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("x").alias("low"), F.max("x").alias("high")).where("low <> high").select("half")
     close = halves.join(shared, "half").select("x").distinct().withColumn("close", F.lit(True))
