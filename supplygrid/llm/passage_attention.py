@@ -91,29 +91,22 @@ class AttentionModel:
                 p[k] = p[k] - rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
 
 
-def _sampled_passages(most: int):
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for text in batch.column("text").to_pylist():
-                rows = encode(text)
-                out.append(rows[np.unique(np.linspace(0, len(rows) - 1, min(most, len(rows))).astype(int))].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.string()), batch.column("label").cast(pa.float64()), batch.column("weight"),
-                 pa.array(out, pa.binary())], ["doc_id", "label", "weight", "passages"])
-
-    return apply
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = [encode(text).tobytes() for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").cast(pa.string()), batch.column("label").cast(pa.float64()), batch.column("weight"),
+             pa.array(out, pa.binary())], ["doc_id", "label", "weight", "passages"])
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 2400, sample_passages: int = 12) -> AttentionModel:
-    """Learn from at most ``sample_rows`` labelled documents and, in each, at most
-    ``sample_passages`` passages spread over the whole text.
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 2400) -> AttentionModel:
+    """Learn from at most ``sample_rows`` labelled documents, with all passages of each.
 
     ``labels`` holds ``doc_id`` and ``label`` (0 or 1).
     """
     chosen = by_label(labels.where("label is not null"), "label", sample_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(
-        _sampled_passages(sample_passages), "doc_id string, label double, weight double, passages binary").collect()
+        _passages, "doc_id string, label double, weight double, passages binary").collect()
     rows.sort()
     model = AttentionModel()
     if rows:
