@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,13 @@ from . import (
     language_kernel,
     line_dedup,
     passage_attention,
+    page_text,
     passage_chains,
     phrase_index,
     shingle_join,
     source_mixing,
+    target_resampling,
+    token_alignment,
     warc,
 )
 from .tables import documents, held_out
@@ -86,3 +91,26 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that also occur in an earlier document."""
     return passage_chains.repeated_passages(documents(spark, data_dir))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents drawn by how much they read like the benchmark texts."""
+    return target_resampling.ranked(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer cut each document, and how usual
+    its links between their tokens are in the corpus.  The tokenizers' folder defaults to
+    the one that ``TOKENIZER_DIR`` names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    cut = token_alignment.aligned(documents(spark, data_dir), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    narrow = cut.withColumn("groups_sha256", digest).drop("groups")
+    return token_alignment.with_link_counts(narrow, token_alignment.piece_count(f"{folder}/piece_bpe_32k.model")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the page around it."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return page_text.extracted(pages).withColumn("n_chars", F.length("text").cast("long"))
