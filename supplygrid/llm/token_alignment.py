@@ -21,8 +21,9 @@ at a time.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,20 +43,34 @@ def _byte_signs() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+#: How byte-level BPE vocabularies of this kind split a text before merging bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class TokenizerPair:
-    """A byte-level BPE (JSON) and a sentence-piece model, loaded from their files' contents."""
+    """A byte-level BPE (JSON) and a sentence-piece model, loaded from their files' contents.
+
+    The BPE's vocabulary must number its tokens in the order of their merges, as ids then
+    serve as ranks for a faster encoder; special tokens are left out of it, so that their
+    strings are ordinary text.
+    """
 
     def __init__(self, byte_bpe: bytes, piece_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores.
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.byte_bpe = Tokenizer.from_str(byte_bpe.decode("utf-8"))
-        self.byte_bpe.encode_special_tokens = True
+        from tiktoken import Encoding
+
+        bpe, signs = json.loads(byte_bpe), _byte_signs()
+        special = {t["content"] for t in bpe["added_tokens"]}
+        ids = {t: i for t, i in bpe["model"]["vocab"].items() if t not in special}
+        merged = [ids["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in bpe["model"]["merges"]]
+        if merged != sorted(set(merged)) or bpe["pre_tokenizer"]["type"] != "ByteLevel":
+            raise ValueError("not a byte-level BPE whose ids follow its merges")
+        ranks = {bytes(signs[c] for c in t): i for t, i in ids.items()}
+        self.byte_bpe = Encoding("byte-bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.pieces = SentencePieceProcessor(model_proto=piece_model)
-        signs = _byte_signs()
-        entries = {i: t for t, i in self.byte_bpe.get_vocab().items()}
-        self.a = [bytes(signs.get(c, 0x3F) for c in entries.get(i, "")) for i in range(max(entries) + 1)]
+        self.a = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a[i] = token
         self.b = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode("utf-8")
                   for i, p in enumerate(map(self.pieces.id_to_piece, range(len(self.pieces))))]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in side], np.int64) for side in (self.a, self.b))
@@ -64,12 +79,10 @@ class TokenizerPair:
 
     def encode(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
         """Both token lists of each text; two empty ones where they miss its bytes."""
-        spaced = [" " + t if t else "" for t in texts]
-        firsts = [e.ids for e in self.byte_bpe.encode_batch_fast(spaced, add_special_tokens=False)]
-        seconds = self.pieces.encode([t or "" for t in texts], num_threads=1)
         out = []
-        for text, a, b in zip(spaced, firsts, seconds):
-            data = text.encode("utf-8")
+        for text, b in zip(texts, self.pieces.encode([t or "" for t in texts], num_threads=1)):
+            data = f" {text}".encode("utf-8") if text else b""
+            a = self.byte_bpe.encode_ordinary(f" {text}") if b else []
             whole = data and b"".join(map(self.a.__getitem__, a)) == data == b"".join(map(self.b.__getitem__, b))
             out.append((a, b) if whole else ([], []))
         return out
@@ -119,7 +132,7 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray, guess: np.ndarray) -> tuple
 def _align(tokens: list[tuple[list[int], list[int]]], pair: TokenizerPair) -> dict[str, pa.Array]:
     """Counts, groups and linked pairs of each text of a block."""
     n_a, n_b = (np.array([len(t[side]) for t in tokens], np.int64) for side in (0, 1))
-    a, b = (np.array([i for t in tokens for i in t[side]], np.int64) for side in (0, 1))
+    a, b = (np.fromiter(chain.from_iterable(t[side] for t in tokens), np.int64) for side in (0, 1))
     a_stops, b_stops = np.cumsum(n_a), np.cumsum(n_b)
     a_ends, b_ends = np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b])
     if not len(a):
@@ -136,19 +149,21 @@ def _align(tokens: list[tuple[list[int], list[int]]], pair: TokenizerPair) -> di
             b_cut, a_cut, link_b, link_a = overlaps(b_ends, a_ends, guess(n_b, b_stops, n_a, a_stops))
     # All ids in one line, group after group: a token stands behind all tokens of its own
     # list before it and those of the other list up to its group.
-    a_group, b_group = np.searchsorted(a_cut, np.arange(len(a))), np.searchsorted(b_cut, np.arange(len(b)))
+    a_last, b_last = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    a_last[a_cut] = b_last[b_cut] = 1
     line = np.empty(len(a) + len(b), np.int64)
-    line[np.arange(len(a)) + np.concatenate([[0], b_cut + 1])[a_group]] = a + np.isin(np.arange(len(a)), a_cut) * len(pair.a)
-    line[np.arange(len(b)) + (a_cut + 1)[b_group]] = 2 * len(pair.a) + b + np.isin(np.arange(len(b)), b_cut) * len(pair.b)
+    line[np.arange(len(a)) + np.concatenate([[0], b_cut + 1])[np.cumsum(a_last) - a_last]] = a + a_last * len(pair.a)
+    line[np.arange(len(b)) + (a_cut + 1)[np.cumsum(b_last) - b_last]] = 2 * len(pair.a) + b + b_last * len(pair.b)
     stops = (a_stops + b_stops).tolist()
     groups = ["".join(map(pair.signed.__getitem__, line[start:stop].tolist()))[:-1] for start, stop in zip([0] + stops, stops)]
-    owner = np.searchsorted(a_stops, link_a, side="right")
+    a_owner = np.repeat(np.arange(len(tokens)), n_a)
+    owner = a_owner[link_a]
     kinds = len(pair.a) * len(pair.b)
     linked, times = np.unique(owner * kinds + a[link_a] * len(pair.b) + b[link_b], return_counts=True)
     lists = pa.array(np.concatenate([[0], np.cumsum(np.bincount(linked // kinds, minlength=len(tokens)))]).astype(np.int32))
     return {
         "n_a": pa.array(n_a), "n_b": pa.array(n_b),
-        "n_groups": pa.array(np.bincount(np.searchsorted(a_stops, a_cut, side="right"), minlength=len(tokens)).astype(np.int64)),
+        "n_groups": pa.array(np.bincount(a_owner[a_cut], minlength=len(tokens)).astype(np.int64)),
         "n_links": pa.array(np.bincount(owner, minlength=len(tokens)).astype(np.int64)),
         "groups": pa.array(groups, pa.string()),
         "pairs": pa.ListArray.from_arrays(lists, pa.array(linked % kinds)),

@@ -198,3 +198,15 @@ def test_page_text_follows_the_layout_of_the_host(spark):
 ])
 def test_text_of_single_pages(html, text):
     assert page_text.main_text(html, []) == text
+
+
+def test_byte_bpe_equals_its_own_library(texts, tokenizer_files):
+    from tokenizers import Tokenizer
+
+    own = Tokenizer.from_file(tokenizer_files[0])
+    own.encode_special_tokens = True
+    pair = token_alignment.TokenizerPair(*(open(p, "rb").read() for p in tokenizer_files))
+    rng = random.Random(8)
+    odd = ["".join(chr(rng.choice((32, 10, 39, rng.randrange(32, 0x3000), rng.randrange(0xE000, 0x30000)))) for _ in range(99)) for _ in range(300)]
+    for text in [t for t in texts if t] + odd:
+        assert pair.byte_bpe.encode_ordinary(f" {text}") == own.encode(f" {text}", add_special_tokens=False).ids
