@@ -20,31 +20,31 @@ SECONDS_PER_DAY = 86400
 # Driver status times must be written exactly like 2025-06-02T09:03:07Z.
 PADDED_DRIVER_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
+# Local seconds of year 1 to the day before the end of year 9999, so that every
+# bucket of an accepted time still has a date.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799 - SECONDS_PER_DAY
+
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def driver_local_seconds(text: Column) -> Column:
     """Wall time of a driver status text, taken as written (the ``Z`` is no zone).
 
-    Only the padded form is accepted; anything else, including impossible dates,
-    gives null.
+    Only the padded form is accepted; anything else, including impossible dates and
+    times outside the years 1 to 9999, gives null.
     """
     as_utc = F.try_to_timestamp(
         F.concat(F.substring(text, 1, 19), F.lit("+0000")),
         F.lit("yyyy-MM-dd'T'HH:mm:ssZ"),
     )
-    return F.when(text.rlike(PADDED_DRIVER_TIME), F.unix_seconds(as_utc))
+    seconds = F.unix_seconds(as_utc)
+    return F.when(text.rlike(PADDED_DRIVER_TIME) & seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds)
 
 
 def _floor_div(value: Column, divisor: int) -> Column:
     return (value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)
 
 
-# Local seconds of year 1 to the day before the end of year 9999, so that every
-# bucket of an accepted time still has a date.
-_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799 - SECONDS_PER_DAY
-
-
 def epoch_units_to_local_seconds(count: Column, units_per_second: int, offset_seconds: int) -> Column:
     """Epoch count in some unit, given as a JSON leaf (``variant``), floored to whole
     seconds and moved to the service's wall clock.

@@ -45,21 +45,29 @@ BODY_SCHEMA = (
     "driver: struct<id: string>, passenger: struct<id: string>>>>"
 )
 
-_PARSE_OPTIONS = {"allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # White space that JSON allows around a value.
 _JSON_SPACE = " \t\r\n"
 
 
+def _enclosed() -> Column:
+    """The body as the first of two elements of an array.
+
+    Only a body that is exactly one value leaves exactly two elements: text after the
+    value is an error or adds elements, and a bracket that closes the array early loses
+    the second one.  A lone value would hide all of these.
+    """
+    return F.concat(F.lit("["), "value", F.lit(",{}]"))
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Add ``m``, the parsed body, and ``__values``, all values of the body.
+    """Add ``m``, the parsed body, and ``__values``, all values of the enclosed body.
 
-    The body is parsed as the content of an array: then text after the first value
-    makes it two values or an error, where a lone value would hide it.  The parse
-    sits behind a generator so that filters on its fields cannot be pushed below it
-    and repeat the parse.
+    The parse sits behind a generator so that filters on its fields cannot be pushed
+    below it and repeat the parse.
     """
-    values = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), BODY_SCHEMA, _PARSE_OPTIONS)
+    values = F.from_json(_enclosed(), BODY_SCHEMA, _PARSE_OPTIONS)
     df = messages.select("*", F.inline(F.array(F.struct(values.alias("__values")))))
     return df.withColumn("m", F.get("__values", 0))
 
@@ -78,10 +86,11 @@ def json_state() -> Column:
     text.
     """
     values = F.size("__values")
+    strict = F.size(F.try_variant_get(F.try_parse_json(_enclosed()), "$", "array<variant>"))
     state = (
-        F.when((values == 1) & F.col("m").isNotNull(), F.lit("object"))
-        .when((values == 0) | (values > 1), F.lit("invalid_json"))
-        .when(F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).isNull(), F.lit("invalid_json"))
+        F.when((values == 2) & F.col("m").isNotNull(), F.lit("object"))
+        .when((values >= 0) & (values != 2), F.lit("invalid_json"))
+        .when(F.coalesce(strict, F.lit(0)) != 2, F.lit("invalid_json"))
         .when(F.substring(F.ltrim(F.col("value"), F.lit(_JSON_SPACE)), 1, 1) == "{", F.lit("object"))
         .otherwise(F.lit("not_object"))
     )

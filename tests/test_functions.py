@@ -49,10 +49,10 @@ def test_bucket_rules(spark, t, w, down, up, nearest):
 
 def test_driver_time_only_padded_form(spark):
     texts = ["2025-06-02T09:03:07Z", "2025-6-2T9:03:07Z", "2025-06-02T09:03:07.123Z", "2025-06-02T09:03:07+05:30",
-             "2025-02-30T09:03:07Z", "", None, "2025-06-02 09:03:07Z"]
+             "2025-02-30T09:03:07Z", "", None, "2025-06-02 09:03:07Z", "0000-01-01T00:00:00Z"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.s for r in df.select(tb.driver_local_seconds(F.col("t")).alias("s")).collect()]
-    assert got == [_local_seconds(datetime(2025, 6, 2, 9, 3, 7))] + [None] * 7
+    assert got == [_local_seconds(datetime(2025, 6, 2, 9, 3, 7))] + [None] * 8
 
 
 def test_epoch_units_floor_exactly(spark):
@@ -99,9 +99,11 @@ def test_array_length_and_scalar_text(spark):
 def test_json_states(spark):
     # Made-up message bodies covering each way a body can fail.
     bodies = ['{"type": "x"}', ' {"type": "x"}\n', '{"type": "x"', "[1]", "null", "", "  ", "ping", '"text"',
-              '{"type": "x"} junk', '{"type": "x", "body": {"location": "here"}}']
+              '{"type": "x"} junk', '{"type": "x", "body": {"location": "here"}}', '{"type": "x"}]', '{"type": "x"}],[1',
+              '{"type": "x"},', '{"type": "x"},{"type": "y"}', '{"type": "x", "n": NaN}', '{"type": "x", "body": [NaN]}', "[1]]", "1],[2", "[[1], 2]",
+              '{"type": "x"}]]', "NaN"]
     want = ["object", "object", "invalid_json", "not_object", "not_object", "invalid_json", "invalid_json",
-            "invalid_json", "not_object", "invalid_json", "object"]
+            "invalid_json", "not_object", "invalid_json", "object"] + ["invalid_json"] * 8 + ["not_object", "invalid_json", "invalid_json"]
     df = spark.createDataFrame([(1, "driver", datetime(2025, 1, 1), b) for b in bodies],
                                "msg_id bigint, feed string, arrival_ts timestamp, value string")
     got = [r.json_state for r in ev.parse_messages(df).select("json_state").collect()]
