@@ -17,7 +17,8 @@ type check and the job continues.
 * ``bucket_s``: event time floored to the window from local midnight;
 * ``vehicle_model``: the model code as text, null if missing or null;
 * ``lat``/``lng``/``cell``: finite coordinates and their S2 cell (signed bits);
-* ``is_free`` for drivers, ``n_drivers`` for passengers.
+* ``is_free`` for drivers, ``n_drivers`` for passengers;
+* ``driver_id``, and ``rider_id`` for passengers and trips, as text.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ BODY_SCHEMA = (
     "vehicleModel: variant, vehicle_type: variant, availableDrivers: variant, "
     f"location: {_POINT}, passengerLocation: {_POINT}, "
     "pickup: variant, "
-    "driver: struct<id: string>, passenger: struct<id: string>>>>"
+    "driver: struct<id: string>, passenger: struct<id: string>, passenger_id: string>>>"
 )
 
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -143,6 +144,7 @@ def normalize(messages: DataFrame, settings: JobSettings = DEFAULT_SETTINGS) ->
         F.when(feed == "trip", body["vehicle_type"]).otherwise(body["vehicleModel"]).alias("__model"),
         F.when(feed == "driver", body["driver"]["id"]).alias("driver_id"),
         F.when(feed == "passenger", body["passenger"]["id"]).alias("passenger_id"),
+        _by_family(feed, F.lit(None), body["passenger"]["id"], body["passenger_id"]).alias("rider_id"),
     )
     offset = settings.utc_offset_seconds
     event_s = _by_family(
@@ -152,7 +154,7 @@ def normalize(messages: DataFrame, settings: JobSettings = DEFAULT_SETTINGS) ->
         tb.epoch_units_to_local_seconds(m["created_at"], 1_000, offset),
     )
     typed = leaves.select(
-        "msg_id", "feed", "arrival_ts", "value", "m", "json_state", "event_id", "driver_id", "passenger_id",
+        "msg_id", "feed", "arrival_ts", "value", "m", "json_state", "event_id", "driver_id", "passenger_id", "rider_id",
         F.coalesce((F.col("json_state") == "object") & (m["type"] == expected_type(feed, settings)),
                    F.lit(False)).alias("accepted"),
         event_s.alias("event_s"),
