@@ -181,3 +181,65 @@ def parent_cell(cell: Column, level: int) -> Column:
 def unsigned_order(text: Column) -> Column:
     """Sort key that orders cell id text as an unsigned number."""
     return text.try_cast("decimal(20,0)")
+
+
+def _inverse_table(levels: int) -> list[int]:
+    """The composed walk backwards: entry ``orientation << 2L | positions`` ->
+    ``i_bits << L+2 | j_bits << 2 | final orientation`` (L = levels)."""
+    table = [0] * (4 << 2 * levels)
+    for index, entry in enumerate(_multi_step_table(levels)):
+        orientation, i_bits, j_bits = index >> 2 * levels, index >> levels & (1 << levels) - 1, index & (1 << levels) - 1
+        table[orientation << 2 * levels | entry >> 2] = i_bits << levels + 2 | j_bits << 2 | entry & 3
+    return table
+
+
+def with_edge_neighbours(df: DataFrame, cell: str, out: str, level: int = 15) -> DataFrame:
+    """Four rows for each row of ``df``, with ``out`` one of the cells of the same level that
+    share a whole edge with ``cell`` (signed bits).  Levels up to 20.
+
+    The cell's place on its cube face is read from its id; the middle of each neighbour then
+    is a point whose own cell is looked up.  Beyond the edge of a face that point lies just
+    across it, at the same height, where the next face has the neighbour.
+    """
+    if not 1 <= level <= 20:
+        raise ValueError(f"neighbours are found on levels 1 to 20, got {level}")
+    p = f"__{out}_"
+
+    def c(name: str) -> Column:
+        return F.col(p + name)
+
+    face = F.shiftrightunsigned(F.col(cell), 61)
+    steps = [("face", face), ("o0", face.bitwiseAND(1)), ("i0", F.lit(0).cast("bigint")), ("j0", F.lit(0).cast("bigint"))]
+    done, k = 0, 0
+    while done < level:
+        n = min(LEVELS_PER_STEP, level - done)
+        positions = F.shiftrightunsigned(F.col(cell), 61 - 2 * (done + n)).bitwiseAND((1 << 2 * n) - 1)
+        table = F.expr("array(" + ",".join(map(str, _inverse_table(n))) + ")")
+        steps.append((f"e{k}", F.element_at(table, (F.shiftleft(c(f"o{k}"), 2 * n) + positions + 1).cast("int")).cast("bigint")))
+        steps.append((f"i{k + 1}", F.shiftleft(c(f"i{k}"), n) + F.shiftright(c(f"e{k}"), n + 2)))
+        steps.append((f"j{k + 1}", F.shiftleft(c(f"j{k}"), n) + F.shiftright(c(f"e{k}"), 2).bitwiseAND((1 << n) - 1)))
+        steps.append((f"o{k + 1}", c(f"e{k}").bitwiseAND(3)))
+        done, k = done + n, k + 1
+    sides = F.explode(F.array(*[F.struct(F.lit(a).alias("i"), F.lit(b).alias("j")) for a, b in ((0, -1), (1, 0), (0, 1), (-1, 0))]))
+    keep = [col for col in df.columns if col != out]
+    placed = df.select(*keep, *[expr.alias(p + name) for name, expr in steps]).select(
+        *keep, c("face"), c(f"i{k}").alias(p + "i"), c(f"j{k}").alias(p + "j"), sides.alias(p + "side"))
+
+    def across(place: Column) -> Column:
+        """The middle of a cell in face coordinates; an eighth of a cell outside the face for one beyond it."""
+        st = (place + 0.5) / float(1 << level)
+        inner = F.when(st >= 0.5, (4 * st * st - 1) / 3).otherwise((1 - 4 * (1 - st) * (1 - st)) / 3)
+        beyond = 1 + 0.125 / (1 << level)
+        return F.when(st > 1, beyond).when(st < 0, -beyond).otherwise(inner)
+
+    u, v, f = c("u"), c("v"), c("face")
+    one = F.lit(1.0)
+    point = placed.select(*keep, f, across(c("i") + c("side")["i"]).alias(p + "u"), across(c("j") + c("side")["j"]).alias(p + "v")).select(
+        *keep,
+        F.when(f == 0, one).when(f == 1, -u).when(f == 2, -u).when(f == 3, -one).when(f == 4, v).otherwise(v).alias(p + "x"),
+        F.when(f == 0, u).when(f == 1, one).when(f == 2, -v).when(f == 3, -v).when(f == 4, -one).otherwise(u).alias(p + "y"),
+        F.when(f == 0, v).when(f == 1, v).when(f == 2, one).when(f == 3, -u).when(f == 4, -u).otherwise(-one).alias(p + "z"),
+    )
+    degrees = point.select(*keep, F.degrees(F.atan2(c("z"), F.sqrt(c("x") * c("x") + c("y") * c("y")))).alias(p + "lat"),
+                           F.degrees(F.atan2(c("y"), c("x"))).alias(p + "lng"))
+    return with_cell_id(degrees, p + "lat", p + "lng", out, level).drop(p + "lat", p + "lng")

@@ -8,12 +8,15 @@ its own ratio.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import s2
 from ..functions import timebuckets as tb
 from ..settings import COUNT_COLUMNS, DEFAULT_SETTINGS, SNAPSHOT_COLUMNS, JobSettings
+from ..sources.storage import checkpoint_root
 from . import metrics
 from .ranking import top_k_per_group
 
@@ -131,8 +134,13 @@ def coarsen_cells(counted: DataFrame, min_events: int = 50, start_level: int = 1
     and merge with what is there; areas reaching ``stop_level`` stay.  Each round
     is one aggregation over areas, which are far fewer than events.
     """
-    areas = counted.groupBy(F.col("cell").alias("area")).agg(F.count(F.lit(1)).alias("n_events"))
-    areas = areas.withColumn("level", F.lit(start_level))
+    areas = _fitting_areas(counted.groupBy("cell").agg(F.count(F.lit(1)).alias("n_events")), min_events, start_level, stop_level)
+    return areas.select(s2.cell_text(F.col("area")).alias("area_id"), F.col("level").cast("int"), "n_events")
+
+
+def _fitting_areas(cells: DataFrame, min_events: int, start_level: int, stop_level: int) -> DataFrame:
+    """``area``, ``level`` and ``n_events`` of the areas that cells with ``n_events`` merge into."""
+    areas = cells.select(F.col("cell").alias("area"), "n_events", F.lit(start_level).alias("level"))
     for level in range(start_level, stop_level, -1):
         sparse = (F.col("level") == level) & (F.col("n_events") < min_events)
         moved = areas.select(
@@ -141,9 +149,45 @@ def coarsen_cells(counted: DataFrame, min_events: int = 50, start_level: int = 1
             "n_events",
         )
         areas = moved.groupBy("area", "level").agg(F.sum("n_events").alias("n_events"))
-    return areas.select(
-        s2.cell_text(F.col("area")).alias("area_id"), F.col("level").cast("int"), "n_events"
-    )
+    return areas
+
+
+def by_fitting_area(snapshot_rows: DataFrame, min_events: int = 50, start_level: int = 15, stop_level: int = 10) -> DataFrame:
+    """Snapshot rows summed per bucket, model and area of fitting size.
+
+    The areas are those of ``coarsen_cells``, which may lie in each other; a cell belongs to
+    the smallest one around it.  To find it, every cell is looked up under its parents of all
+    levels at once, among cells and areas only, which are far fewer than rows.
+    """
+    checkpoint_root(snapshot_rows.sparkSession)
+    rows = snapshot_rows.checkpoint()  # Read for the areas and for the sums.
+    cells = rows.groupBy("cell").agg(F.sum(reduce(Column.__add__, map(F.col, COUNT_COLUMNS))).alias("n_events"))
+    areas = _fitting_areas(cells, min_events, start_level, stop_level).drop("n_events")
+    around = F.explode(F.array(*[s2.parent_cell(F.col("cell"), level) for level in range(stop_level, start_level + 1)]))
+    home = cells.select("cell", around.alias("area")).join(areas, "area").groupBy("cell").agg(
+        F.max(F.struct("level", "area")).alias("home"))
+    summed = rows.join(home, "cell").groupBy("bucket_s", "home", "VEHICLE_MODEL").agg(*_summed())
+    return summed.select(
+        tb.table_label(F.col("bucket_s")).alias("TIMESTAMP"), s2.cell_text(F.col("home.area")).alias("area_id"), "VEHICLE_MODEL",
+        F.col("home.level").cast("int").alias("level"), *COUNT_COLUMNS, "DEMAND", "SUPPLY")
+
+
+def neighbouring_supply(snapshot_rows: DataFrame, level: int = 15) -> DataFrame:
+    """Each snapshot row with the supply in the four cells that share an edge with its own.
+
+    Neighbours are mutual, so every row hands its supply to the keys of its neighbours and
+    one aggregate gathers both; keys without a row of their own are left out.
+    """
+    key = ["bucket_s", "cell", "VEHICLE_MODEL"]
+    own = snapshot_rows.select(*key, F.struct("DEMAND", "SUPPLY").alias("own"), F.lit(0).cast("long").alias("supply"))
+    given = s2.with_edge_neighbours(snapshot_rows.where("SUPPLY > 0").select(*key, "SUPPLY"), "cell", "neighbour", level).select(
+        "bucket_s", F.col("neighbour").alias("cell"), "VEHICLE_MODEL", F.lit(None).cast(own.schema["own"].dataType).alias("own"),
+        F.col("SUPPLY").alias("supply"))
+    gathered = own.unionByName(given).groupBy(*key).agg(
+        F.max("own").alias("own"), F.sum("supply").alias("supply"), F.count_if(F.col("supply") > 0).alias("n"))
+    return gathered.where("own is not null").select(
+        tb.table_label(F.col("bucket_s")).alias("TIMESTAMP"), s2.cell_text(F.col("cell")).alias("CELL_ID"), "VEHICLE_MODEL", "own.DEMAND",
+        "own.SUPPLY", F.col("supply").alias("neighbour_supply"), F.col("n").cast("int").alias("neighbours_with_supply"))
 
 
 def hour_of_day_profile(snapshot_rows: DataFrame) -> DataFrame:

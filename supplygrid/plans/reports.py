@@ -87,6 +87,16 @@ def adaptive_cell_coarsening(spark, data_dir, settings: JobSettings = DEFAULT_SE
     return rollups.coarsen_cells(_counted(spark, data_dir, settings), 50, settings.cell_level, 10)
 
 
+def supply_demand_by_adaptive_area(spark, data_dir, settings: JobSettings = DEFAULT_SETTINGS):
+    """Supply and demand per area, small where traffic is dense and large where it is sparse."""
+    return rollups.by_fitting_area(_snapshot_rows(spark, data_dir, settings), 50, settings.cell_level, 10)
+
+
+def supply_in_neighbouring_cells(spark, data_dir, settings: JobSettings = DEFAULT_SETTINGS):
+    """How much supply stands just across the borders of each cell."""
+    return rollups.neighbouring_supply(_snapshot_rows(spark, data_dir, settings), settings.cell_level)
+
+
 # --- event reports --------------------------------------------------------------
 
 def arrival_delay_histogram(spark, data_dir, settings: JobSettings = DEFAULT_SETTINGS):
