@@ -3,21 +3,26 @@
 Word totals per source and the sources' weights give each source a target; its rate
 is target over size.  Every document is taken ``floor(rate)`` times, plus one more
 time with the fraction as probability, decided by a hash of its id, so reruns agree.
+A few long documents can make such a draw miss the target by much.  So each source makes
+its draw with several seeds, all summed up in one pass, and keeps the one that comes nearest.
 
 Defined results: null text has no words; null sources form one source, ordered last;
-a source without words has target 0 and its documents are not taken; an empty table
-gives an empty result.
+a source without words has target 0 and its documents are not taken; rows that repeat an
+id within a source are taken equally often, each for itself; an empty table gives an empty
+result.  Input columns keep their names, but for one named ``copy``, which the mix replaces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import SPACE, small_or_shuffled, stored
 
 #: Weights dealt to the sources in order, again and again.
 WEIGHTS = (5, 2, 1)
+#: Draws that each source may choose from.
+DRAWS = 64
 #: The most often that a source's words may be repeated.
 MAX_REPEATS = 3
 
@@ -79,19 +84,26 @@ def planned_copies(docs: DataFrame, seed: int = 17) -> DataFrame:
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     targets = small_or_shuffled(stored(source_targets(sizes).withColumnRenamed("source", "_source"), "source-targets"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
-    return (
-        sizes.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")))
-        .select("doc_id", "source", "size", "source_size", "target", "copies")
-    )
+    joined = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn("rate", rate)
+
+    def copies(draw: Column) -> Column:
+        chance = F.shiftrightunsigned(F.xxhash64("doc_id", draw), 11) / float(1 << 53)
+        return F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")
+
+    draws = range(seed, seed + DRAWS)
+    taken = joined.groupBy("_source").agg(F.first("target").alias("target"), *[F.sum(F.col("size") * copies(F.lit(d))).alias(f"d{d}") for d in draws])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"d{d}") - F.col("target")).alias("off"), F.lit(d).alias("draw")) for d in draws]))
+    chosen = small_or_shuffled(stored(taken.select(F.col("_source").alias("_drawn"), nearest["draw"].alias("draw")), "source-draws"))
+    return joined.join(chosen, F.col("_source").eqNullSafe(F.col("_drawn"))).withColumn("copies", copies(F.col("draw"))).select(
+        "doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mixed(docs: DataFrame, seed: int = 17) -> DataFrame:
     """The mix: every column of ``docs``, each document as often as it is taken, with
     ``copy`` numbering its repeats from 1."""
-    plan = stored(planned_copies(docs, seed).where("copies > 0").select("doc_id", F.col("copies").alias("_copies")),
-                  "mix-plan")
-    taken = docs.drop("copy").join(small_or_shuffled(plan), "doc_id")
-    columns = [c for c in docs.columns if c != "copy"]
-    return taken.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))
+    plan = stored(planned_copies(docs, seed).where("copies > 0").select("doc_id", "source", "copies").distinct(), "mix-plan")
+    # Held as one value, the columns of a document cannot clash with those of the plan.
+    taken = docs.select(F.struct("*").alias("doc")).join(
+        small_or_shuffled(plan), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & F.col("doc.source").eqNullSafe(F.col("source")))
+    columns = [F.col(f"doc.`{c}`") for c in docs.columns if c != "copy"]
+    return taken.select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
