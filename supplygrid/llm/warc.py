@@ -28,14 +28,15 @@ RECORD_ID = "urn:page:"
 
 
 def revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """``page_id`` and ``refers_to`` of pages whose payload equals that of a page with
-    a larger id, which is the one that is stored."""
+    """``page_id``, payload ``digest`` and ``refers_to`` of pages whose payload equals that
+    of a page with a larger id, which is the one that is stored; one row for repeated pages."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     large = stored(
         pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("n"))
         .where(F.col("n") >= min_bytes).drop("n"), "payload-digests")
     stored_as = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies"))
-    return large.join(stored_as.where("copies > 1"), "digest").where("page_id < refers_to").select("page_id", "refers_to")
+    return large.join(stored_as.where("copies > 1"), "digest").where("page_id < refers_to").select(
+        "page_id", "digest", "refers_to").distinct()
 
 
 def write_archive(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z",
@@ -43,7 +44,8 @@ def write_archive(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z
     """Write one record per row of ``page_id``, ``url``, ``html`` to a new folder, one
     archive file per task."""
     refers = small_or_shuffled(stored(revisits(pages, min_revisit_bytes), "page-revisits"))
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).join(refers, "page_id", "left")
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
+        "digest", F.sha1(F.col("html").cast("binary"))).join(refers, ["page_id", "digest"], "left")
     revisit = F.col("refers_to").isNotNull()
     block = F.when(revisit, "").otherwise(F.concat(F.lit(HTTP_HEAD), "html"))
     uri = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20")
@@ -143,7 +145,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     own = records.join(joined, ["file", "start"], "left").withColumn(
         "payload_digest", F.coalesce("_joined", "payload_digest")).drop("_joined")
     kept = own.where("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("_bytes"), F.col("payload_digest").alias("_digest"))
+        F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("_bytes"), F.col("payload_digest").alias("_digest")
+    ).dropDuplicates(["refers_to"])
     return own.join(kept, "refers_to", "left").select(
         "record_id", "record_type", "target_uri", "refers_to",
         F.coalesce("_bytes", "payload_bytes").alias("payload_bytes"),
