@@ -115,13 +115,15 @@ def test_history_rows(spark, messages, cells):
     ])
 
 
-def test_archive_files(spark, messages):
-    rows = arc.archive_rows(ev.normalize(messages, SETTINGS), SETTINGS)
-    elements = arc.archive_file_elements(rows, SETTINGS).collect()
-    files = {}
-    for e in elements:
-        files.setdefault(e.path, set()).add(e.msg_id)
-    assert files == {
+def _events(texts):
+    return sorted(json.dumps(json.loads(t), sort_keys=True) for t in texts)
+
+
+def test_archive_files(spark, messages, scratch_dir):
+    arc.write_archive_files(spark, arc.archive_rows(ev.normalize(messages, SETTINGS), SETTINGS), f"{scratch_dir}/files", SETTINGS)
+    files = {r.path: _events(map(json.dumps, json.loads(r.content))) for r in arc.archive_files(spark, f"{scratch_dir}/files").collect()}
+    bodies = {m.msg_id: m.value for m in messages.collect()}
+    want = {
         "driver-events/1/2024/01/01/10-00-00/00.json": {1, 2, 3, 4},
         "passenger-events/1/2024/01/01/10-00-00/00.json": {5, 6, 7},
         "passenger-events/1/2024/01/01/10-00-00/01.json": {16},
@@ -129,6 +131,7 @@ def test_archive_files(spark, messages):
         "trip-events/1/2024/01/01/10-00-00/00.json": {8, 10},
         "trip-events/1/2024/01/01/10-05-00/00.json": {15},
     }
+    assert files == {path: _events(bodies[i] for i in ids) for path, ids in want.items()}
 
 
 def test_quarantine_of_the_scenario(spark, messages):
