@@ -13,6 +13,7 @@ from supplygrid.sources import feeds
 #: Jobs that join what they parsed, and the broadcasts that each asks for itself (the ratio table).
 JOBS = [
     (behaviour.nearest_free_driver_for_unserved_opens, 0),
+    (reports.supply_demand_by_adaptive_area, 0),
 ]
 
 
