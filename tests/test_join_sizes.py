@@ -15,6 +15,7 @@ JOBS = [
     (behaviour.nearest_free_driver_for_unserved_opens, 0),
     (reports.supply_demand_by_adaptive_area, 0),
     (core.history_scan_for_feed_keys, 0),
+    (core.metrics_history_revisions, 1),
 ]
 
 
