@@ -16,6 +16,7 @@ JOBS = [
     (reports.supply_demand_by_adaptive_area, 0),
     (core.history_scan_for_feed_keys, 0),
     (core.metrics_history_revisions, 1),
+    (core.metrics_latest_after_replay, 1),
 ]
 
 
