@@ -17,6 +17,7 @@ JOBS = [
     (core.history_scan_for_feed_keys, 0),
     (core.metrics_history_revisions, 1),
     (core.metrics_latest_after_replay, 1),
+    (behaviour.rider_conversion_by_cell, 0),
 ]
 
 
