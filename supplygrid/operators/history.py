@@ -45,8 +45,12 @@ def latest_rows(history: DataFrame) -> DataFrame:
 
 
 def scan_for_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """Stored rows (repeats kept) whose text key equals some key in ``keys``."""
-    return history.join(keys.select(*KEY_COLUMNS), on=KEY_COLUMNS, how="left_semi")
+    """Stored rows (repeats kept) whose text key equals some key in ``keys``.
+
+    Keys grow with the feed, and Spark cannot tell how many a micro-batch holds, so the join
+    is a sorted one: it never gathers them in the driver.
+    """
+    return history.join(keys.select(*KEY_COLUMNS).hint("merge"), on=KEY_COLUMNS, how="left_semi")
 
 
 def prior_counts(history: DataFrame, keys: DataFrame | None = None) -> DataFrame:
@@ -96,7 +100,7 @@ def revisions(
         totals = cumulative.withColumn("INSERTION_TIME", window_end_us)
     else:
         prior = prior_counts(history, deltas)
-        joined = cumulative.join(prior, on=KEY_COLUMNS, how="left")
+        joined = cumulative.join(prior.hint("merge"), on=KEY_COLUMNS, how="left")
         totals = joined.select(
             "arrival_window_start",
             *KEY_COLUMNS,

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from supplygrid.operators import history
 from supplygrid.plans import behaviour, core, reports
 from supplygrid.sources import feeds
 
@@ -50,3 +51,13 @@ def test_large_parsed_tables_are_not_broadcast(spark, tables, job, asked):
         spark.conf.set(setting, before)
     assert "SortMergeJoin" in plan
     assert plan.count("BroadcastHashJoin") == asked
+
+
+def test_keys_are_not_broadcast_even_if_they_look_few(spark, tables):
+    """Spark takes the rows of a streaming micro-batch for few, however many they are."""
+    stored = feeds.read_table(spark, tables, "metrics_history")
+    deltas = stored.selectExpr("timestamp'2025-06-02 04:30:00' as arrival_window_start", *history.KEY_COLUMNS, *history.COUNT_COLUMNS)
+    revised = history.revisions(deltas, feeds.read_table(spark, tables, "cell_ratios"), stored)
+    plan = revised._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2
+    assert plan.count("BroadcastHashJoin") == 1  # the ratio table
